@@ -135,3 +135,9 @@ def truncate_decimal(c: str | Column, scale: int, precision: int = 12) -> Column
     factor = 10 ** scale
     return (F.when(x >= 0, F.floor(x * factor)).otherwise(F.ceil(x * factor)) / factor).cast(
         f"decimal({precision},{scale})")
+
+
+def hour_start(ts: str | Column) -> Column:
+    """Start of the wall-clock hour of a ``timestamp_ntz`` (no time-zone arithmetic)."""
+    t = col_of(ts)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
