@@ -18,42 +18,43 @@ from citypulse.functions.columns import col_of
 
 
 @functools.lru_cache(maxsize=1)
-def _fold_tables() -> tuple[str, str, tuple[tuple[str, str], ...]]:
-    """(single-char sources, their ASCII targets, multi-char mappings)."""
-    src, dst, multi = [], [], []
+def _fold_pairs() -> tuple[tuple[str, str], ...]:
+    """(character, its ASCII fold) for every BMP character whose fold is not empty."""
+    pairs = []
     for cp in range(0x80, 0x10000):
         if 0xD800 <= cp <= 0xDFFF:
             continue
         ch = chr(cp)
         folded = "".join(c for c in unicodedata.normalize("NFKD", ch) if ord(c) < 128)
-        if not folded:
-            continue
-        if len(folded) == 1:
-            src.append(ch)
-            dst.append(folded)
-        else:
-            multi.append((ch, folded))
-    return "".join(src), "".join(dst), tuple(multi)
+        if folded:
+            pairs.append((ch, folded))
+    return tuple(pairs)
+
+
+_PAIR_SEP, _KV_SEP = "\u0001", "\u0002"
+
+
+def _fold_map() -> Column:
+    """The fold table as one map, built from a single literal text so it folds to a constant."""
+    text = _PAIR_SEP.join(f"{ch}{_KV_SEP}{folded}" for ch, folded in _fold_pairs())
+    return F.str_to_map(F.lit(text), F.lit(_PAIR_SEP), F.lit(_KV_SEP))
 
 
 def ascii_fold(c: str | Column) -> Column:
-    """NFKD-decompose and keep only the ASCII characters."""
-    src, dst, multi = _fold_tables()
+    """NFKD-decompose and keep only the ASCII characters.
+
+    Pure-ASCII text passes through untouched; other text is mapped character
+    by character through one literal map (a character may fold to several
+    ASCII characters, e.g. a ligature), then anything non-ASCII is dropped.
+    """
     x = col_of(c)
-    multi_class = "[" + "".join(_regex_escape(ch) for ch, _ in multi) + "]"
-    expanded = x
-    for ch, folded in multi:
-        expanded = F.replace(expanded, F.lit(ch), F.lit(folded))
-    # Only rows holding a multi-character decomposition pay for the replace chain.
-    x = F.when(x.rlike(multi_class), expanded).otherwise(x)
-    x = F.translate(x, src, dst)
+    fold = _fold_map()
+    mapped = F.array_join(
+        F.transform(F.split(x, ""), lambda ch: F.coalesce(F.try_element_at(fold, ch), ch)), "")
+    x = F.when(x.rlike(r"[^\x00-\x7F]"), mapped).otherwise(x)
     return F.regexp_replace(x, r"[^\x00-\x7F]", "")
 
 
-def _regex_escape(ch: str) -> str:
-    return "\\" + ch if ch in "\\^]-[" else ch
-
-
 def squeeze_spaces(c: str | Column) -> Column:
     """Collapse runs of white space to one space and trim."""
     return F.trim(F.regexp_replace(col_of(c), r"\s+", " "))
