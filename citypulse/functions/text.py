@@ -79,10 +79,10 @@ def strip_html_noise(c: str | Column) -> Column:
     return F.regexp_replace(x, r"(?s)<!--.*?-->", "")
 
 
-def html_text(c: str | Column) -> Column:
-    """Inner tags removed, common entities decoded, white space collapsed; empty is null."""
+def html_text(c: str | Column, empty_as_null: bool = True) -> Column:
+    """Inner tags removed, common entities decoded, white space collapsed and trimmed."""
     x = F.regexp_replace(col_of(c), r"(?s)<[^>]*>", "")
     for ent, rep in HTML_ENTITIES:
         x = F.replace(x, F.lit(ent), F.lit(rep))
     x = squeeze_spaces(x)
-    return F.nullif(x, F.lit(""))
+    return F.nullif(x, F.lit("")) if empty_as_null else x
