@@ -23,7 +23,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
-def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The row with the greatest ``order`` per key (ties must be broken by ``order``).
 
     Uses ``max_by`` over a struct: a hash aggregate with partial aggregation,

@@ -119,7 +119,7 @@ RENTAL_STAGE_COLUMNS = ["id", "property_id", "type_code", "tenure_code", "subzon
 
 # ---------------------------------------------------------------- property dimension
 
-_LATEST_ORDER = [F.col("txn_date"), F.col("id")]
+_LATEST_ORDER = ["txn_date", "id"]
 _SOURCE_COLUMNS = ["property_id", "id", "txn_date", "type_code", "tenure_code", "subzone_id",
                    "completion_year", "lat", "lon"]
 
