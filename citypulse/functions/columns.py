@@ -55,9 +55,11 @@ def micros_between(start: str | Column, end: str | Column) -> Column:
 
 
 def micros_of_day(ts: str | Column) -> Column:
-    """Microseconds since local midnight of a ``timestamp_ntz``."""
+    """Microseconds since midnight of a ``timestamp_ntz``, from its wall-clock fields only."""
     t = col_of(ts)
-    return F.timestamp_diff("MICROSECOND", F.date_trunc("DAY", t), t)
+    seconds = F.extract(F.lit("SECOND"), t)          # decimal seconds with the fraction
+    return (F.hour(t).cast("long") * 3_600_000_000 + F.minute(t).cast("long") * 60_000_000
+            + (seconds * 1_000_000).cast("long"))
 
 
 def hms_micros(h: int, m: int, s: int) -> int:
