@@ -20,7 +20,16 @@ from pyspark.sql import functions as F
 BLOCK_ROWS = 4096
 
 
+CHUNK_ROWS = 256
+
+
 def _best_in_tile(k: int, exclude_self: bool):
+    """Tile reducer: for each query row, candidates within its k-th smallest distance.
+
+    Distances are exact differences (no norm expansion), computed for chunks
+    of query rows to bound memory. Every candidate tied with the k-th
+    distance is kept so the final ranking can break ties by id.
+    """
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         empty = pd.DataFrame({"qid": pd.Series([], dtype="int64"), "cid": pd.Series([], dtype="int64"),
                               "dist": pd.Series([], dtype="float64")})
@@ -30,20 +39,17 @@ def _best_in_tile(k: int, exclude_self: bool):
         c = np.stack(right["cx"].to_numpy()).astype("float64")
         qid = left["qid"].to_numpy().astype("int64")
         cid = right["cid"].to_numpy().astype("int64")
-        d = np.sqrt(np.maximum(((q[:, None, :] - c[None, :, :]) ** 2).sum(axis=2), 0.0))
-        if exclude_self:
-            d = np.where(qid[:, None] == cid[None, :], np.inf, d)
-        out_q, out_c, out_d = [], [], []
-        for i in range(len(qid)):
-            order = np.lexsort((cid, d[i]))
-            order = [j for j in order[:k + 1] if np.isfinite(d[i, j])][:k]
-            out_q.extend([qid[i]] * len(order))
-            out_c.extend(cid[order].tolist())
-            out_d.extend(d[i, order].tolist())
-        if not out_q:
-            return empty
-        return pd.DataFrame({"qid": np.array(out_q, dtype="int64"), "cid": np.array(out_c, dtype="int64"),
-                             "dist": np.array(out_d, dtype="float64")})
+        kk = min(k, len(cid))
+        parts = []
+        for lo in range(0, len(qid), CHUNK_ROWS):
+            hi = min(lo + CHUNK_ROWS, len(qid))
+            d = np.sqrt(((q[lo:hi, None, :] - c[None, :, :]) ** 2).sum(axis=2))
+            if exclude_self:
+                d[qid[lo:hi, None] == cid[None, :]] = np.inf
+            kth = np.partition(d, kk - 1, axis=1)[:, kk - 1]
+            rows, cols = np.nonzero((d <= kth[:, None]) & np.isfinite(d))
+            parts.append(pd.DataFrame({"qid": qid[lo:hi][rows], "cid": cid[cols], "dist": d[rows, cols]}))
+        return pd.concat(parts, ignore_index=True) if parts else empty
     return run
 
 
