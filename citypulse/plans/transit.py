@@ -194,22 +194,18 @@ def min_frequency(c: str | Column) -> Column:
     return F.regexp_extract(x, r"^\s*(\d+)\s*-", 1).try_cast("int")
 
 
-def schedule_with_minimums(schedules: DataFrame) -> DataFrame:
-    return schedules.select(
-        "service_no", "polled_at", "direction",
-        *[min_frequency(b).alias(f"{b}_min") for b in SCHEDULE_BANDS])
-
-
 def current_schedule(schedules: DataFrame) -> DataFrame:
     """Newest line per service: latest polled_at, then highest direction.
 
     ``max_by`` over a struct ordering key is a plain hash aggregate with
     partial aggregation, cheaper than a window over the whole table.
     """
-    s = schedule_with_minimums(schedules)
-    order = F.struct("polled_at", "direction")
+    s = schedules.select("service_no", "polled_at", "direction", *SCHEDULE_BANDS,
+                         *[min_frequency(b).alias(f"{b}_min") for b in SCHEDULE_BANDS])
+    # Different lines sharing time and direction are ordered by their band texts, for determinism.
+    order = F.struct("polled_at", "direction", *SCHEDULE_BANDS)
     picked = s.groupBy("service_no").agg(
-        F.max_by(F.struct(*[c for c in s.columns if c != "service_no"]), order).alias("r"))
+        F.max_by(F.struct("polled_at", "direction", *[f"{b}_min" for b in SCHEDULE_BANDS]), order).alias("r"))
     return picked.select("service_no", "r.polled_at", "r.direction",
                          *[f"r.{b}_min" for b in SCHEDULE_BANDS])
 
@@ -244,9 +240,11 @@ def schedule_validity(schedules: DataFrame) -> DataFrame:
     valid from its polled_at until the next line's. The schedule is small
     (services x snapshots), so the window over it is cheap.
     """
-    s = schedule_with_minimums(schedules)
+    s = schedules.select("service_no", "polled_at", "direction", *SCHEDULE_BANDS,
+                         *[min_frequency(b).alias(f"{b}_min") for b in SCHEDULE_BANDS])
     per_time = s.groupBy("service_no", "polled_at").agg(
-        F.max_by(F.struct(*[f"{b}_min" for b in SCHEDULE_BANDS]), F.col("direction")).alias("m"))
+        F.max_by(F.struct(*[f"{b}_min" for b in SCHEDULE_BANDS]),
+                 F.struct("direction", *SCHEDULE_BANDS)).alias("m"))
     w = Window.partitionBy("service_no").orderBy("polled_at")
     return per_time.select(
         "service_no", F.col("polled_at").alias("valid_from"),
