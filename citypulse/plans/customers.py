@@ -86,18 +86,24 @@ def _max(*cs: Column) -> Column:
     return F.greatest(*cs)
 
 
-def defuzzify(strengths: list[Column], grid: list[float], sets: list[tuple]) -> Column:
-    """Centroid of the area under the polyline through the aggregated grid samples.
+def aggregated_samples(strengths: list[Column], grid: list[float], sets: list[tuple],
+                       prefix: str) -> list[Column]:
+    """Aggregated output membership at each grid point: max over levels of min(strength, mu(g))."""
+    out = []
+    for i, g in enumerate(grid):
+        clipped = [_min(st, F.lit(triangle_value(g, *abc))) for st, abc in zip(strengths, sets)]
+        out.append(_max(*clipped).alias(f"{prefix}_y{i}"))
+    return out
 
-    The aggregate at grid point g is max over levels of min(strength, mu(g));
-    for a segment of width h between (x1, y1) and (x2, y2) the area is
+
+def centroid(prefix: str, grid: list[float]) -> Column:
+    """Centroid of the area under the polyline through the samples ``{prefix}_y{i}``.
+
+    For a segment of width h between (x1, y1) and (x2, y2) the area is
     h (y1 + y2) / 2 and the moment h (x1 (2 y1 + y2) + x2 (y1 + 2 y2)) / 6.
-    Null when an input is null or the area is 0.
+    Null when the area is 0.
     """
-    ys = []
-    for g in grid:
-        clipped = [_min(s, F.lit(triangle_value(g, *abc))) for s, abc in zip(strengths, sets)]
-        ys.append(_max(*clipped))
+    ys = [F.col(f"{prefix}_y{i}") for i in range(len(grid))]
     area, moment = F.lit(0.0), F.lit(0.0)
     for (x1, y1), (x2, y2) in zip(zip(grid, ys), zip(grid[1:], ys[1:])):
         h = x2 - x1
@@ -114,25 +120,34 @@ def _all_present(*cols: str) -> Column:
 
 
 def fuzzy_scores(customers: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Age, income and account scores by Mamdani inference and centroid defuzzification.
+
+    The plan has three projections (rule strengths, grid samples, centroids);
+    each stays small enough for whole-stage code generation.
+    """
     keep = keep or []
     m = fuzzy_memberships(customers, keep)
     c = F.col
-    # Age maps low -> medium, medium -> high, high -> low; income keeps its level.
-    age = defuzzify([c("age_high"), c("age_low"), c("age_med")], SCORE_GRID, SCORE_SETS)
-    income = defuzzify([c("income_low"), c("income_med"), c("income_high")], SCORE_GRID, SCORE_SETS)
     b, t = {lv: c(f"bal_{lv}") for lv in LEVELS}, {lv: c(f"trans_{lv}") for lv in LEVELS}
     acc_high = _max(_min(b["high"], t["high"]), _min(b["high"], t["med"]), _min(b["med"], t["high"]))
     acc_med = _max(_min(b["high"], t["low"]), _min(b["med"], t["med"]), _min(b["low"], t["high"]))
     acc_low = _max(_min(b["low"], t["med"]), _min(b["med"], t["low"]), _min(b["low"], t["low"]))
-    # Rule strengths are projected first so each grid point refers to a column.
     both = _all_present("bal_low", "trans_low")
-    s = m.select("id", *keep, "age_high", "age_low", "age_med", "income_low", "income_med", "income_high",
-                 F.when(both, acc_low).alias("acc_low"), F.when(both, acc_med).alias("acc_med"),
-                 F.when(both, acc_high).alias("acc_high"))
-    account = defuzzify([c("acc_low"), c("acc_med"), c("acc_high")], ACCOUNT_GRID, ACCOUNT_SETS)
-    return s.select("id", *keep, F.when(_all_present("age_low"), age).alias("age_score"),
-                    F.when(_all_present("income_low"), income).alias("income_score"),
-                    F.when(_all_present("acc_low", "acc_med", "acc_high"), account).alias("account_score"))
+    strengths = m.select("id", *keep, "age_high", "age_low", "age_med", "income_low", "income_med", "income_high",
+                         F.when(both, acc_low).alias("acc_low"), F.when(both, acc_med).alias("acc_med"),
+                         F.when(both, acc_high).alias("acc_high"))
+    # Age maps low -> medium, medium -> high, high -> low; income keeps its level.
+    samples = strengths.select(
+        "id", *keep, "age_low", "income_low", "acc_low",
+        *aggregated_samples([c("age_high"), c("age_low"), c("age_med")], SCORE_GRID, SCORE_SETS, "age"),
+        *aggregated_samples([c("income_low"), c("income_med"), c("income_high")], SCORE_GRID, SCORE_SETS,
+                            "income"),
+        *aggregated_samples([c("acc_low"), c("acc_med"), c("acc_high")], ACCOUNT_GRID, ACCOUNT_SETS, "acc"))
+    return samples.select(
+        "id", *keep,
+        F.when(_all_present("age_low"), centroid("age", SCORE_GRID)).alias("age_score"),
+        F.when(_all_present("income_low"), centroid("income", SCORE_GRID)).alias("income_score"),
+        F.when(_all_present("acc_low"), centroid("acc", ACCOUNT_GRID)).alias("account_score"))
 
 
 def crisp_scores(customers: DataFrame, keep: list[str] | None = None) -> DataFrame:
