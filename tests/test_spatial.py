@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from citypulse.functions.columns import geo_distance
 from citypulse.operators.spatial import radius_join
 from citypulse.queries import traffic as traffic_q
-from citypulse.queries.reference_sql import available
+from citypulse.queries.sql_statements import available
 from oracle import assert_same
 
 
@@ -72,7 +72,7 @@ def test_radius_enrich_last_and_nearest(spark):
     assert near.position == 0 and abs(near.distance_m - 222.4) < 1
 
 
-def test_traffic_queries_match_reference_sql(spark, small_dir, odd_dir):
+def test_traffic_queries_match_sql_statements(spark, small_dir, odd_dir):
     sql = available()
     for d in (small_dir, odd_dir):
         assert_same(traffic_q.link_gantry_pairs(spark, d), sql["link_gantry_pairs"], d)

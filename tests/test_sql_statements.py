@@ -1,10 +1,10 @@
-"""Every query that has a reference SQL statement returns what the statement returns."""
+"""Every query that has a SQL statement returns what the statement returns."""
 
 import importlib
 
 import pytest
 
-from citypulse.queries.reference_sql import available
+from citypulse.queries.sql_statements import available
 from oracle import assert_same
 
 MODULES = ["transit", "traffic", "warehouse", "logs", "text_mining", "customers", "pages"]
@@ -20,7 +20,7 @@ def _query(name):
 
 @pytest.mark.parametrize("name", sorted(available()))
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_query_matches_reference_sql(spark, data_root, name, folder):
+def test_query_matches_sql_statement(spark, data_root, name, folder):
     import os
     d = os.path.join(data_root, folder)
     assert_same(_query(name)(spark, d), available()[name], d)

@@ -2,7 +2,7 @@ import datetime as dt
 
 from citypulse.plans import transit
 from citypulse.queries import transit as transit_q
-from citypulse.queries.reference_sql import available
+from citypulse.queries.sql_statements import available
 from oracle import assert_same
 
 
@@ -80,5 +80,5 @@ def test_current_schedule_minimums(spark):
     assert (r.direction, r.am_peak_min, r.am_offpeak_min, r.pm_peak_min, r.pm_offpeak_min) == (2, 4, 10, 8, None)
 
 
-def test_bunching_rate_matches_reference_sql(spark, small_dir):
+def test_bunching_rate_matches_sql_statements(spark, small_dir):
     assert_same(transit_q.bunching_rate(spark, small_dir), available()["bunching_rate"], small_dir)
