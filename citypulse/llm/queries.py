@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citypulse.llm.byte_bpe import decoder, encode_documents, read_ranks
+from citypulse.llm.decontaminate import find_contamination
 from citypulse.llm.language import identify_languages, learn_languages
+from citypulse.llm.nearest import nearest_vectors
 from citypulse.llm.perspective import rotate_perspectives
 from citypulse.llm.quality import score_quality, train_quality
+from citypulse.llm.repeats import remove_repeats
 from citypulse.llm.simhash import simhash_groups
 from citypulse.llm.words import fold_of
 from citypulse.sources.tables import read_table
@@ -59,3 +62,21 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2(decoder(spark, ranks)("ids"), 256).alias("decoded_sha256"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth embedding among all embeddings."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_vectors(vectors, vectors.filter(F.col("vec_id") % 100 == 0))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark item, copied or edited."""
+    return find_contamination(spark, read_table(spark, data_dir, "documents"),
+                              read_table(spark, data_dir, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document repeat elsewhere, and the digest of what is left without them."""
+    kept = remove_repeats(spark, read_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
