@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citypulse.llm.byte_bpe import decoder, encode_documents, read_ranks
+from citypulse.llm.class_model import learn_classes, score_texts
 from citypulse.llm.decontaminate import find_contamination
 from citypulse.llm.language import identify_languages, learn_languages
 from citypulse.llm.nearest import nearest_vectors
@@ -80,3 +81,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document repeat elsewhere, and the digest of what is left without them."""
     kept = remove_repeats(spark, read_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a class model learned from six sevenths of them."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = fold_of("doc_id", 7) == 2
+    model, counts = learn_classes(spark, documents.filter(~held_out))
+    return score_texts(spark, documents, model, counts).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")
