@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citypulse.llm.archive import read_archive, write_archive
 from citypulse.llm.byte_bpe import decoder, encode_documents, read_ranks
 from citypulse.llm.class_model import learn_classes, score_texts
 from citypulse.llm.decontaminate import find_contamination
@@ -17,6 +18,7 @@ from citypulse.llm.quality import score_quality, train_quality
 from citypulse.llm.repeats import remove_repeats
 from citypulse.llm.simhash import simhash_groups
 from citypulse.llm.words import fold_of
+from citypulse.session import work_dir
 from citypulse.sources.tables import read_table
 
 
@@ -91,3 +93,12 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_texts(spark, documents, model, counts).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
         F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def token_archive(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all documents as a token archive, and return place, length and checksum of each as read back."""
+    path = work_dir(spark, "token-archive")
+    write_archive(spark, read_table(spark, data_dir, "documents"),
+                  tokenizer_file("word_bpe_49k.json", tokenizer_dir), path)
+    return read_archive(spark, path).select(
+        "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
