@@ -79,7 +79,7 @@ class FmIndex:
         at, low, high = end.copy(), np.zeros(len(begin), np.int64), np.full(len(begin), len(self.mass) - 1)
         while len(rows):
             low, high = self.extend(text[at], low, high)
-            good = self.mass[high] - self.mass[low] >= least
+            good = (self.mass[high] - self.mass[low] >= least) & (text[at] > 0)
             result[rows[~good]] = at[~good]
             at = at - 1
             keep = good & (at >= begin[rows])
@@ -93,14 +93,22 @@ def repeated_windows(symbols: np.ndarray, weights: np.ndarray, starts: np.ndarra
 
     Sequence i has ``counts[i]`` windows from ``starts[i]`` on. Where a range does not
     occur twice, neither does any window around it, and where it does, so do all within.
+    Symbols that occur once end a sequence as zeros do, and a sequence that has a copy
+    needs no search.
     """
-    index, change = FmIndex(symbols, weights), np.zeros(len(symbols) + 1, np.int64)
+    change = np.zeros(len(symbols) + 1, np.int64)
+    known, symbols = np.unique(np.where(np.bincount(symbols, weights)[symbols] > 1, symbols, 0), return_inverse=True)
+    symbols = symbols + (known[0] > 0)
+    index = FmIndex(symbols, weights)
 
     def mark(first, last):
         np.add.at(change, first, 1)
         np.add.at(change, last + 1, -1)
 
-    first, last = starts.copy(), starts + counts - 1
+    first, last = starts, starts + counts - 1
+    copied = weights[starts] > 1
+    mark(first[copied], last[copied])
+    first, last = first[~copied], last[~copied]
     while len(first):
         stop = index.longest(symbols, first, last + window - 1)
         some = stop < last

@@ -15,6 +15,7 @@ from citypulse.llm.words import WordTable, hash_words, slices, starts_of, text_b
 from citypulse.session import work_dir
 
 ANCHOR_WORDS = 6
+LONGEST_RUN = 64
 ODD = np.uint64(0xD6E8FEB86659FD93)
 INVERSE = np.uint64(pow(int(ODD), -1, 1 << 64))
 
@@ -60,6 +61,11 @@ def cut_runs(words: np.ndarray, text: np.ndarray, window: int, crowded: np.ndarr
         anchor = np.where(single, _mix(anchor ^ _mix(words[:len(anchor)]) * ODD ^ words[window - 1:]), anchor)
     first = np.flatnonzero(new & whole)
     last = np.flatnonzero(np.concatenate([new[1:] | ~whole[1:], [True]]) & whole)
+    # Texts that repeat a word or phrase over and over give long runs.
+    parts = -(-(last - first + 1) // LONGEST_RUN)
+    part = np.arange(parts.sum()) - np.repeat(starts_of(parts)[:-1], parts)
+    first = np.repeat(first, parts) + part * LONGEST_RUN
+    last = np.minimum(np.repeat(last, parts), first + LONGEST_RUN - 1)
     moves = np.concatenate([[0], np.cumsum(place[1:] != place[:-1])])
     power = np.cumprod(np.full(len(words), ODD))
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * power)])
@@ -162,16 +168,19 @@ def remove_repeats(spark: SparkSession, documents: DataFrame, window: int = 35,
         total = wanted.count()
 
     def fetch(frames):
+        fields = ["anchor", "digest", "copies", "windows"]
         for frame in frames:
-            for packed, parts in zip(frame["packed"], frame["parts"]):
-                words, part = _words(packed), pd.DataFrame(list(parts))
-                ends = part["start"] + part["windows"] + window - 1
-                yield part[["anchor", "digest", "copies", "windows"]].assign(
-                    words=[b" ".join(words[a:b]) for a, b in zip(part["start"], ends)])
+            cut = []
+            for packed, starts, windows in zip(frame["packed"], frame["start"], frame["windows"]):
+                words = _words(packed)
+                cut += [b" ".join(words[a:b]) for a, b in zip(starts, starts + windows + window - 1)]
+            yield pd.DataFrame({**{c: np.concatenate(frame[c]) for c in fields}, "words": cut} if len(frame) else
+                               {c: [] for c in [*fields, "words"]})
 
     parts = wanted.groupBy("doc_id").agg(F.collect_list(
         F.struct("anchor", "digest", "copies", "start", "windows")).alias("parts"))
-    sequences = _packed(documents).join(parts, "doc_id").select("packed", "parts").mapInPandas(
+    sequences = _packed(documents).join(parts, "doc_id").select(
+        "packed", "parts.anchor", "parts.digest", "parts.copies", "parts.start", "parts.windows").mapInPandas(
         fetch, "anchor long, digest long, copies long, windows long, words binary")
     marks = sequences.repartition(max(1, ceil(total / shard)), "anchor").mapInPandas(
         lambda frames: _search(frames, window), "anchor long, digest long, marks binary")
@@ -181,17 +190,17 @@ def remove_repeats(spark: SparkSession, documents: DataFrame, window: int = 35,
     def strip(frames):
         for frame in frames:
             rows = []
-            for doc_id, packed, parts in zip(frame["doc_id"], frame["packed"], frame["parts"]):
+            for doc_id, packed, *parts in frame.itertuples(index=False):
                 words = _words(packed)
                 change = np.zeros(len(words) + 1, np.int64)
-                for part in parts if parts is not None else ():
-                    marks = np.unpackbits(np.frombuffer(part["marks"], np.uint8), count=part["windows"])
-                    at = part["start"] + np.flatnonzero(marks)
+                for start, windows, marks in zip(*parts) if parts[0] is not None else ():
+                    at = start + np.flatnonzero(np.unpackbits(np.frombuffer(marks, np.uint8), count=windows))
                     change[at] += 1
                     change[at + window] -= 1
                 kept = [w for w, covered in zip(words, np.cumsum(change)) if not covered]
                 rows.append((doc_id, b" ".join(kept).decode("utf-8", "replace"), len(words), len(words) - len(kept)))
             yield pd.DataFrame(rows, columns=["doc_id", "text", "n_words", "n_removed"])
 
-    return _packed(documents).join(marked, "doc_id", "left").mapInPandas(
+    return _packed(documents).join(marked, "doc_id", "left").select(
+        "doc_id", "packed", "parts.start", "parts.windows", "parts.marks").mapInPandas(
         strip, f"doc_id {kind}, text string, n_words long, n_removed long")
