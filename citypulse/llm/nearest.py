@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from citypulse.session import work_dir
+
 
 def rotate(vectors: np.ndarray, signs: np.ndarray) -> np.ndarray:
     """Pseudo-random rotation: random signs, then a fast Hadamard transform, three times over."""
@@ -55,8 +57,8 @@ def usable(embedding: Column) -> Column:
     return F.coalesce(~bad & F.exists(embedding, lambda x: x != 0), F.lit(False))
 
 
-def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, tables: int = 8,
-                    probes: int = 16, strip: int = 20_000) -> DataFrame:
+def nearest_vectors(spark: SparkSession, vectors: DataFrame, queries: DataFrame, k: int = 10,
+                    tables: int = 8, probes: int = 16, strip: int = 20_000) -> DataFrame:
     """The k vectors of ``vectors`` nearest to each of ``queries`` (both vec_id, embedding).
 
     Every vector lies in one bucket per table: its nearest signed axis after a
@@ -108,7 +110,9 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, tables:
         return (found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
                 .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k))
 
-    first = best(rank(buckets(asked, probes), buckets(good, 1)))
+    path = work_dir(spark, "nearest")
+    best(rank(buckets(asked, probes), buckets(good, 1))).write.parquet(path)
+    first = spark.read.parquet(path)
     full = first.groupBy("query_id").count().filter(F.col("count") >= k)
     short = asked.join(full, asked["vec_id"] == full["query_id"], "left_anti")
     everything = F.lit(0).alias("bucket")

@@ -70,7 +70,7 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest neighbours of every hundredth embedding among all embeddings."""
     vectors = read_table(spark, data_dir, "embeddings")
-    return nearest_vectors(vectors, vectors.filter(F.col("vec_id") % 100 == 0))
+    return nearest_vectors(spark, vectors, vectors.filter(F.col("vec_id") % 100 == 0))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
