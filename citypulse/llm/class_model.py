@@ -118,8 +118,8 @@ def _tokens(frames, describe):
         yield piece, table[[w for ws in words for w in ws]], starts_of([len(w) for w in words])
 
 
-def learn_classes(spark: SparkSession, documents: DataFrame, classes: int = 64, clustered_words: int = 1500,
-                  endings: int = 500, counted_words: int = 300_000) -> tuple[ClassModel, DataFrame]:
+def learn_classes(spark: SparkSession, documents: DataFrame, classes: int = 64, clustered_words: int = 1000,
+                  endings: int = 250, counted_words: int = 300_000) -> tuple[ClassModel, DataFrame]:
     """Learn a class model from every text of ``documents``; returns it with all word counts.
 
     Every word is counted, and so is every pair of neighbours, as units: the
@@ -140,7 +140,11 @@ def learn_classes(spark: SparkSession, documents: DataFrame, classes: int = 64,
     texts.mapInPandas(count, "word long, ending int, n long").groupBy("word", "ending").agg(
         F.sum("n").alias("n")).write.parquet(path)
     counts = spark.read.parquet(path)
-    top = counts.orderBy(F.desc("n"), "word").limit(counted_words).toPandas()
+    # The frequent words, by a threshold: sorting all words would send candidates of every task here.
+    level = F.floor(F.log2("n") * 16)
+    levels = counts.groupBy(level.alias("level")).agg(F.count("*").alias("words")).orderBy(F.desc("level")).toPandas()
+    lowest = levels["level"][levels["words"].cumsum() <= counted_words].min() if len(levels) else 0
+    top = counts.filter(level >= F.lit(float(lowest))).toPandas().sort_values(["n", "word"], ascending=[False, True])
     sums = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toPandas()
 
     own = top.head(clustered_words)
