@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
@@ -44,8 +43,8 @@ class ByteEncoder:
         white = pattern.replace(r"\S", r"\P{White_Space}").replace(r"\s", r"\p{White_Space}")
         self.pieces = regex.compile(white).findall
         # Leaves and seams repeat far more than words do.
-        self.merge = lru_cache(1 << 18)(self._merge)
-        self.agree = lru_cache(1 << 17)(self._agree)
+        self.merge = lru_cache(1 << 17)(self._merge)
+        self.agree = lru_cache(1 << 16)(self._agree)
 
     def _merge(self, piece: bytes) -> list[int]:
         """Join the pair of lowest rank, leftmost first, until none has a rank."""
@@ -116,7 +115,7 @@ class TextEncoder:
     with what it has learned, from task to task.
     """
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, limit: int = 500_000):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, limit: int = 200_000):
         self.settings, self.limit = (ranks, pattern, limit), limit
         self.encoder = ByteEncoder(ranks, pattern)
         self.known = _Pieces(self.encoder)
@@ -152,12 +151,11 @@ def encode_documents(spark: SparkSession, documents: DataFrame, ranks: dict[byte
 
 def decoder(spark: SparkSession, ranks: dict[bytes, int]):
     """A column function from arrays of token ids to the bytes they stand for; null gives null."""
-    shared = spark.sparkContext.broadcast(TextEncoder(ranks))
+    shared = spark.sparkContext.broadcast(ByteEncoder(ranks).tokens)
 
     @F.pandas_udf("binary")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = shared.value.encoder
-        for batch in batches:
-            yield batch.map(lambda ids: None if ids is None else encoder.decode(ids.tolist()))
+    def decode(batch: pd.Series) -> pd.Series:
+        token = shared.value.__getitem__
+        return batch.map(lambda ids: None if ids is None else b"".join(map(token, ids.tolist())))
 
     return decode
