@@ -1,9 +1,7 @@
 """Text column expressions: ASCII folding, punctuation removal, HTML text.
 
-ASCII folding follows Unicode NFKD followed by dropping non-ASCII characters.
-The fold tables are derived once from Python's ``unicodedata`` for the Basic
-Multilingual Plane; characters outside it have no ASCII decomposition that
-matters for prose and are dropped like any other non-ASCII character.
+ASCII folding follows Unicode NFKD, then drops what is not ASCII. The fold tables are
+derived once from Python's ``unicodedata`` for all of Unicode.
 """
 
 from __future__ import annotations
@@ -18,41 +16,31 @@ from citypulse.functions.columns import col_of
 
 
 @functools.lru_cache(maxsize=1)
-def _fold_pairs() -> tuple[tuple[str, str], ...]:
-    """(character, its ASCII fold) for every BMP character whose fold is not empty."""
-    pairs = []
-    for cp in range(0x80, 0x10000):
-        if 0xD800 <= cp <= 0xDFFF:
-            continue
-        ch = chr(cp)
-        folded = "".join(c for c in unicodedata.normalize("NFKD", ch) if ord(c) < 128)
+def _folds() -> dict[str, str]:
+    """The ASCII fold of every other character that has one."""
+    folds = {}
+    for code in (*range(0x80, 0xD800), *range(0xE000, 0x110000)):
+        folded = "".join(c for c in unicodedata.normalize("NFKD", chr(code)) if ord(c) < 128)
         if folded:
-            pairs.append((ch, folded))
-    return tuple(pairs)
-
-
-_PAIR_SEP, _KV_SEP = "\u0001", "\u0002"
-
-
-def _fold_map() -> Column:
-    """The fold table as one map, built from a single literal text so it folds to a constant."""
-    text = _PAIR_SEP.join(f"{ch}{_KV_SEP}{folded}" for ch, folded in _fold_pairs())
-    return F.str_to_map(F.lit(text), F.lit(_PAIR_SEP), F.lit(_KV_SEP))
+            folds[chr(code)] = folded
+    return folds
 
 
 def ascii_fold(c: str | Column) -> Column:
     """NFKD-decompose and keep only the ASCII characters.
 
-    Pure-ASCII text passes through untouched; other text is mapped character
-    by character through one literal map (a character may fold to several
-    ASCII characters, e.g. a ligature), then anything non-ASCII is dropped.
+    Characters with a fold of one letter are translated in one pass. The few that
+    expand, such as ligatures, are looked up one by one, in texts that have any.
     """
     x = col_of(c)
-    fold = _fold_map()
-    mapped = F.array_join(
-        F.transform(F.split(x, ""), lambda ch: F.coalesce(F.try_element_at(fold, ch), ch)), "")
-    x = F.when(x.rlike(r"[^\x00-\x7F]"), mapped).otherwise(x)
-    return F.regexp_replace(x, r"[^\x00-\x7F]", "")
+    single = {k: v for k, v in _folds().items() if len(v) == 1}
+    longer = {k: v for k, v in _folds().items() if len(v) > 1}
+    table = F.str_to_map(F.lit("\u0001".join(f"{k}\u0002{v}" for k, v in longer.items())),
+                         F.lit("\u0001"), F.lit("\u0002"))
+    expanded = F.array_join(F.transform(F.split(x, ""), lambda ch: F.coalesce(F.try_element_at(table, ch), ch)), "")
+    x = F.when(x.rlike("[" + "".join(longer) + "]"), expanded).otherwise(x)
+    folded = F.translate(x, "".join(single), "".join(single.values()))
+    return F.when(x.rlike(r"[^\x00-\x7F]"), F.regexp_replace(folded, r"[^\x00-\x7F]", "")).otherwise(x)
 
 
 def squeeze_spaces(c: str | Column) -> Column:

@@ -27,8 +27,8 @@ def _best_in_tile(k: int, exclude_self: bool):
     """Tile reducer: for each query row, candidates within its k-th smallest distance.
 
     Distances are exact differences (no norm expansion), computed for chunks
-    of query rows to bound memory. Every candidate tied with the k-th
-    distance is kept so the final ranking can break ties by id.
+    of query rows to bound memory. At most k candidates are kept for a query,
+    ties to the smaller id.
     """
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         empty = pd.DataFrame({"qid": pd.Series([], dtype="int64"), "cid": pd.Series([], dtype="int64"),
@@ -48,6 +48,10 @@ def _best_in_tile(k: int, exclude_self: bool):
                 d[qid[lo:hi, None] == cid[None, :]] = np.inf
             kth = np.partition(d, kk - 1, axis=1)[:, kk - 1]
             rows, cols = np.nonzero((d <= kth[:, None]) & np.isfinite(d))
+            order = np.lexsort((cid[cols], d[rows, cols], rows))
+            rows, cols = rows[order], cols[order]
+            first = np.arange(len(rows)) - np.searchsorted(rows, rows) < k
+            rows, cols = rows[first], cols[first]
             parts.append(pd.DataFrame({"qid": qid[lo:hi][rows], "cid": cid[cols], "dist": d[rows, cols]}))
         return pd.concat(parts, ignore_index=True) if parts else empty
     return run

@@ -1,5 +1,4 @@
-"""Relational building blocks: size-checked broadcast, latest row per key,
-preferred union, update-from, orphan removal and top rows per group."""
+"""Relational building blocks: latest row per key, preferred union and top rows per group."""
 
 from __future__ import annotations
 
@@ -8,25 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows a side may hold to be broadcast; a larger side goes through a shuffle join.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it holds at most ``max_rows`` rows.
-
-    The count runs a job over ``df``; callers use this for dimension-like
-    sides (schedules, gantries, vocabularies) where that is cheap. Above the
-    bound the plan falls back to a shuffle join, with AQE splitting skew.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The row with the greatest ``order`` per key (ties must be broken by ``order``).
 
-    Uses ``max_by`` over a struct: a hash aggregate with partial aggregation,
+    Uses ``max_by`` over a struct, which aggregates before the shuffle,
     so a hot key is pre-reduced on the map side instead of sorted in one task.
     """
     others = [c for c in df.columns if c not in key]
@@ -40,21 +24,6 @@ def union_prefer(primary: DataFrame, fallback: DataFrame, key: Sequence[str]) ->
     return primary.unionByName(missing)
 
 
-def update_from(target: DataFrame, source: DataFrame, key: Sequence[str],
-                columns: Sequence[str]) -> DataFrame:
-    """Matched rows take the source's values (nulls included); others are unchanged."""
-    src = source.select(*key, *[F.col(c).alias(f"_src_{c}") for c in columns]).withColumn(
-        "_matched", F.lit(True))
-    joined = target.join(src, list(key), "left")
-    out = [F.when(F.col("_matched"), F.col(f"_src_{c}")).otherwise(F.col(c)).alias(c)
-           if c in columns else F.col(c) for c in target.columns]
-    return joined.select(*out)
-
-
-def drop_orphans(child: DataFrame, parent: DataFrame, on: Sequence[str]) -> DataFrame:
-    return child.join(parent.select(*on).distinct(), list(on), "left_semi")
-
-
 def top_n_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], n: int,
                     rank_col: str = "rank") -> DataFrame:
     """The first ``n`` rows of each group by ``order`` with their 1-based rank.
@@ -64,7 +33,3 @@ def top_n_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     """
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
-
-
-def count_rows(df: DataFrame, keys: Sequence[str], name: str = "rows") -> DataFrame:
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))

@@ -38,8 +38,13 @@ def file_name(c: str = "file_path") -> Column:
 
 
 def lines_of(logs: DataFrame, prefix: str) -> DataFrame:
-    """Distinct lines of files whose name starts with ``prefix``."""
-    return logs.where(file_name().startswith(prefix)).dropDuplicates(["file_path", "line_no"])
+    """Lines of files whose name starts with ``prefix``, repeated ones included."""
+    return logs.where(file_name().startswith(prefix))
+
+
+def once(rows: DataFrame) -> DataFrame:
+    """One row for each line; called on parsed columns, so that whole lines are not shuffled."""
+    return rows.dropDuplicates(["file_path", "line_no"])
 
 
 def fields(c: str = "line") -> Column:
@@ -64,7 +69,7 @@ def _strict_time(text: Column, pattern: str) -> Column:
 # ---------------------------------------------------------------- access log
 
 def access_records(logs: DataFrame) -> DataFrame:
-    """Every distinct access-log line with parsed fields and a ``failure`` reason."""
+    """Every access-log line, repeated ones included, with parsed fields and a ``failure`` reason."""
     lines = lines_of(logs, "access.log").withColumn("_f", fields())
     ts = _strict_time(F.concat_ws(" ", field("_f", 1), field("_f", 2)), ACCESS_TS)
     seconds = F.when(field("_f", 7) == "-", F.lit(None).cast("double")).otherwise(
@@ -78,13 +83,13 @@ def access_records(logs: DataFrame) -> DataFrame:
 
 
 def parse_access_log(logs: DataFrame) -> DataFrame:
-    return access_records(logs).where(F.col("failure").isNull()).select(
-        "file_path", "line_no", "host", "ts", "url", "status", "seconds")
+    return once(access_records(logs).where(F.col("failure").isNull()).select(
+        "file_path", "line_no", "host", "ts", "url", "status", "seconds"))
 
 
 def access_quarantine(logs: DataFrame) -> DataFrame:
-    return access_records(logs).where(F.col("failure").isNotNull()).select(
-        "file_path", "line_no", "host", "line", "failure")
+    return once(access_records(logs).where(F.col("failure").isNotNull()).select(
+        "file_path", "line_no", "host", "line", "failure"))
 
 
 def status_within(c: str) -> Column:
@@ -107,11 +112,11 @@ def hourly_latency_report(logs: DataFrame) -> DataFrame:
                       F.coalesce(chosen, F.lit(False)).alias("chosen"), "seconds",
                       F.lit(False).alias("no_idle"))
     threads = lines_of(logs, "threads.txt").withColumn("_f", fields())
-    t = threads.select(
-        hour_start(_strict_time(field("_f", 2), SAMPLE_TS)).alias("hour"),
+    t = once(threads.select(
+        "file_path", "line_no", hour_start(_strict_time(field("_f", 2), SAMPLE_TS)).alias("hour"),
         F.lit(False).alias("chosen"), F.lit(None).cast("double").alias("seconds"),
-        (field("_f", 8).try_cast("int") == 0).alias("no_idle")).where(F.col("hour").isNotNull())
-    rows = a.unionByName(t)
+        (field("_f", 8).try_cast("int") == 0).alias("no_idle")).where(F.col("hour").isNotNull()))
+    rows = a.unionByName(t.drop("file_path", "line_no"))
     aggs = [F.count_if("chosen").alias("hits")]
     aggs += [F.count_if(F.col("chosen") & (F.col("seconds") <= lim)).alias(f"_le_{lim}")
              for lim in LATENCY_LIMITS]
@@ -142,10 +147,10 @@ def app_lines(logs: DataFrame) -> DataFrame:
 
 
 def hourly_timeout_rate(logs: DataFrame) -> DataFrame:
-    lines = app_lines(logs).where(F.col("hour").isNotNull())
-    g = lines.groupBy("hour").agg(
-        F.count_if(contains_ci("line", RENDER_SERVICE) & contains_ci("line", RENDER_TIMEOUT)).alias("errors"),
-        F.count_if(contains_ci("line", EXPORT_START)).alias("starts"))
+    timeout = contains_ci("line", RENDER_SERVICE) & contains_ci("line", RENDER_TIMEOUT)
+    lines = once(app_lines(logs).where(F.col("hour").isNotNull()).select(
+        "file_path", "line_no", "hour", timeout.alias("timeout"), contains_ci("line", EXPORT_START).alias("start")))
+    g = lines.groupBy("hour").agg(F.count_if("timeout").alias("errors"), F.count_if("start").alias("starts"))
     rate = truncate_decimal(F.col("errors") * F.lit(100) / F.greatest("starts", F.lit(1)), 2, 12)
     return g.select("hour", "errors", "starts", rate.alias("rate"))
 
@@ -153,15 +158,17 @@ def hourly_timeout_rate(logs: DataFrame) -> DataFrame:
 def route_log_lines(logs: DataFrame) -> DataFrame:
     """One row per (extract, line) for every extract whose marker the line contains."""
     lines = app_lines(logs)
+    tagged = F.size("tags") > 0
     tags = F.filter(F.array(*[F.when(contains_ci("line", m), F.lit(name)) for name, m in EXTRACTS]),
                     lambda x: x.isNotNull())
-    return lines.select(F.explode(tags).alias("extract"), "file_path", "line_no", "hour", "line")
+    marked = once(lines.withColumn("tags", tags).where(tagged))
+    return marked.select(F.explode("tags").alias("extract"), "file_path", "line_no", "hour", "line")
 
 
 def hourly_signal_counts(logs: DataFrame) -> DataFrame:
-    lines = app_lines(logs).where(F.col("hour").isNotNull())
-    g = lines.groupBy("hour").agg(*[F.count_if(contains_ci("line", m)).alias(name)
-                                    for name, m in SIGNALS])
+    lines = once(app_lines(logs).where(F.col("hour").isNotNull()).select(
+        "file_path", "line_no", "hour", *[contains_ci("line", m).alias(name) for name, m in SIGNALS]))
+    g = lines.groupBy("hour").agg(*[F.count_if(name).alias(name) for name, _ in SIGNALS])
     stack = ", ".join(f"'{name}', {name}" for name, _ in SIGNALS)
     rows = g.selectExpr("hour", f"stack({len(SIGNALS)}, {stack}) as (signal, lines)")
     x = F.col("lines")
@@ -178,13 +185,13 @@ def server_health(logs: DataFrame) -> DataFrame:
     heap = lines_of(logs, "heap.txt").withColumn("kind", F.lit("heap"))
     lines = threads.unionByName(heap).withColumn("_f", fields())
     is_t = F.col("kind") == "threads"
-    out = lines.select(
+    out = once(lines.select(
         "file_path", "line_no", "kind", field("_f", 1).alias("server"),
         _strict_time(field("_f", 2), SAMPLE_TS).alias("ts"),
         F.when(is_t, field("_f", 5).try_cast("int")).alias("total"),
         F.when(is_t, field("_f", 8).try_cast("int")).alias("idle"),
         F.when(is_t, field("_f", 12).try_cast("int")).alias("pending"),
-        F.when(~is_t, field("_f", 4).try_cast("int")).alias("free_heap_pct"))
+        F.when(~is_t, field("_f", 4).try_cast("int")).alias("free_heap_pct")))
     heap_status = (F.when(F.col("free_heap_pct") > 30, "green")
                    .when(F.col("free_heap_pct") >= 20, "amber")
                    .when(F.col("free_heap_pct").isNotNull(), "red"))
@@ -194,17 +201,17 @@ def server_health(logs: DataFrame) -> DataFrame:
 
 def hourly_resource_means(logs: DataFrame) -> DataFrame:
     lines = lines_of(logs, "proc.txt").withColumn("_f", fields())
-    s = lines.select(field("_f", 1).alias("server"),
+    s = once(lines.select("file_path", "line_no", field("_f", 1).alias("server"),
                      field("_f", 2).try_cast("double").alias("cpu"),
                      field("_f", 3).try_cast("double").alias("mem"),
-                     hour_start(_strict_time(field("_f", 5), SAMPLE_TS)).alias("hour"))
+                     hour_start(_strict_time(field("_f", 5), SAMPLE_TS)).alias("hour")))
     return s.groupBy("server", "hour").agg(
         F.count(F.lit(1)).alias("samples"), F.avg("cpu").alias("cpu_mean"),
         F.avg("mem").alias("mem_mean"))
 
 
 DISK_HEADER = r"^\s*===\s*(\S+)\s+(\d{4}-\d{2}-\d{2}T\d{2}:\d{2})\s*===\s*$"
-DISK_USE = r"(\d+)%\s+(\S+)\s*$"
+DISK_USE = r"(\d+)%\s+(/\S*)\s*$"
 
 
 def disk_usage_report(logs: DataFrame) -> DataFrame:
@@ -214,7 +221,7 @@ def disk_usage_report(logs: DataFrame) -> DataFrame:
     same file; ``last(..., ignorenulls)`` over the file's line order carries
     it forward. Windows are per file, and a disk report file is small.
     """
-    lines = lines_of(logs, "disk.txt")
+    lines = once(lines_of(logs, "disk.txt"))
     is_header = F.col("line").rlike(DISK_HEADER)
     header = F.when(is_header, F.struct(
         F.regexp_extract("line", DISK_HEADER, 1).alias("host"),

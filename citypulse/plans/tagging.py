@@ -122,6 +122,11 @@ def first_rule(tagged_col: Column, patterns: list[str]) -> Column:
 
 CAUSE_PATTERNS = ["<TO><VB.?>?<NN.*>+", "<IN.?><VB.?>?<NN.?>+", "<WRB><NN.*>*<VBZ>?"]
 OCCUPATION_SUFFIX = r"(er|or|ian)$"
+# Words with such an ending that name no victim's job.
+NOT_JOBS = ["after", "another", "boiler", "conductor", "conveyor", "contractor", "cover", "december", "either",
+            "elevator", "employer", "for", "generator", "however", "ladder", "mixer", "motor", "never", "november",
+            "number", "october", "or", "other", "over", "power", "september", "tower", "tractor", "trailer",
+            "under", "water", "whether"]
 ACTIVITY_PATTERNS = ["<VBG><IN>?<DT>?<JJ>?<NN.?>+", "<VB.?><RP>?<IN>?<DT>?<JJ>?<NN.?>+"]
 
 
@@ -139,14 +144,20 @@ def extract_causes(reports: DataFrame, tagged: DataFrame) -> DataFrame:
 
 
 def _occupation_like(x: Column) -> Column:
-    return F.lower(x).rlike(OCCUPATION_SUFFIX)
+    last = F.element_at(F.split(F.lower(x), " "), -1)
+    return last.rlike(OCCUPATION_SUFFIX) & ~last.isin(NOT_JOBS)
 
 
 def extract_occupations(reports: DataFrame, tagged: DataFrame) -> DataFrame:
-    """First title proper noun ending in er/or/ian, else the first such summary noun phrase."""
-    titles, summaries = _by_field(tagged, "title"), _by_field(tagged, "summary")
-    j = reports.select("case_id").join(titles, ["case_id"], "left").join(summaries, ["case_id"], "left")
-    from_title = F.get(F.filter(phrases(F.coalesce("title", F.lit("")), "<NNP>"), _occupation_like), 0)
+    """First capitalised title word that names a job, else the first such summary noun phrase.
+
+    A job ends in er, or or ian. Titles capitalise every word, the first included, so
+    things and small words with these endings are left out, as is the employer.
+    """
+    summaries = _by_field(tagged, "summary")
+    j = reports.select("case_id", F.col("title").alias("title_text")).join(summaries, ["case_id"], "left")
+    capitalised = F.regexp_extract_all(F.coalesce("title_text", F.lit("")), F.lit(r"\b[A-Z][a-z]+\b"), 0)
+    from_title = F.get(F.filter(capitalised, _occupation_like), 0)
     from_summary = F.get(F.filter(phrases(F.coalesce("summary", F.lit("")), "<DT><NN.?>+"), _occupation_like), 0)
     source = F.when(from_title.isNotNull(), "title").when(from_summary.isNotNull(), "summary")
     return j.select("case_id", F.coalesce(from_title, from_summary).alias("occupation"),

@@ -2,9 +2,7 @@
 labels, rule-based extraction and document statistics.
 
 Everything is a DataFrame job over the report table. Tokens are a long
-``(case_id, position, token)`` table; vocabulary-level work (stemming)
-runs once over distinct tokens and is joined back, so cost follows the
-vocabulary, not the corpus.
+``(case_id, position, token)`` table, and stems are column expressions on it.
 """
 
 from __future__ import annotations
@@ -91,7 +89,7 @@ def stem_vocabulary(content: DataFrame) -> DataFrame:
 
 
 def stemmed_tokens(content: DataFrame) -> DataFrame:
-    return content.join(stem_vocabulary(content), ["token"], "inner")
+    return content.withColumn("stem", stem(F.col("token")))
 
 
 def stem_surface_forms(content: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citypulse.operators.relational import broadcast_if_small, top_n_per_group
+from citypulse.operators.relational import top_n_per_group
 from citypulse.operators.spatial import radius_join
 
 ARTERIAL_CATEGORIES = ["B", "C", "D"]
@@ -75,7 +75,7 @@ def nearest_gantry_by_point(links: DataFrame, gantry: DataFrame,
     """
     pts = links.select("end_lat", "end_lon").where(
         F.col("end_lat").isNotNull() & F.col("end_lon").isNotNull()).distinct()
-    pairs = radius_join(pts, broadcast_if_small(gantry), metres,
+    pairs = radius_join(pts, gantry, metres,
                         ("end_lat", "end_lon"), ("gantry_lat", "gantry_lon"))
     return pairs.groupBy("end_lat", "end_lon").agg(
         F.max_by(F.struct("gantry_district", "gantry_road", "gantry_lat", "gantry_lon"),
@@ -149,7 +149,7 @@ def link_gantry_pairs(speeds: DataFrame, places: DataFrame,
         location_point("location", 3).alias("end_lon")).where(
         F.col("end_lat").isNotNull() & F.col("end_lon").isNotNull())
     g = gantries(places)
-    pairs = radius_join(links, broadcast_if_small(g), metres, ("end_lat", "end_lon"),
+    pairs = radius_join(links, g, metres, ("end_lat", "end_lon"),
                         ("gantry_lat", "gantry_lon"))
     return pairs.select("link_id", "location", "gantry_id", "gantry_road", "distance_m")
 

@@ -169,6 +169,24 @@ def build_property_dim(sales: DataFrame, rentals: DataFrame, subzones: DataFrame
 
 # ---------------------------------------------------------------- other dimensions and facts
 
+ACCESS_NUMBERS = ["schools_500m", "rail_stops_500m", "bus_stops_500m", "centre_car_s", "centre_transit_s",
+                  "airport_car_s", "airport_transit_s"]
+ACCESS_LISTS = ["rail_stops_nearby", "bus_stops_nearby"]
+
+
+def with_access_metrics(dim: DataFrame, access: DataFrame) -> DataFrame:
+    """The property dimension with its access metrics; null where a property has none.
+
+    Counts and travel times are whole numbers as text, null if unreadable. The lists of
+    stops stay text, without the comma they begin with.
+    """
+    metrics = access.dropDuplicates(["property_id"]).select(
+        "property_id",
+        *[F.when(F.trim(c).rlike(r"^[+-]?\d+$"), F.trim(c)).try_cast("int").alias(c) for c in ACCESS_NUMBERS],
+        *[F.regexp_replace(c, "^,", "").alias(c) for c in ACCESS_LISTS])
+    return dim.join(metrics, "property_id", "left")
+
+
 def build_amenity_dim(places: DataFrame, subzones: DataFrame) -> DataFrame:
     feeds = list(AMENITY_FEEDS)
     p = places.where(F.col("feed").isin(feeds))
@@ -253,7 +271,7 @@ def _band_sum(arr: str, first: int, last: int) -> Column:
 
 
 def density_index(subzones: DataFrame) -> DataFrame:
-    density = F.round(F.col("population") / F.col("shape_area") * F.lit(1_000_000.0), 3)
+    density = F.round(F.try_divide("population", "shape_area") * F.lit(1_000_000.0), 3)
     return subzones.select(
         "subzone_id", density.alias("density"),
         bucket_scores(density, [10_000, 20_000, 30_000, 40_000], [1, 2, 3, 4], 5).alias("density_score"),
@@ -356,8 +374,9 @@ def merge_scd3(dim: DataFrame, batch: DataFrame) -> DataFrame:
     Existing keys keep their other attributes; new keys are inserted with a
     null previous tenure. The result is a new snapshot of the whole dimension.
     """
-    d = dim.select(*SCD_COLUMNS, F.lit(True).alias("_in_dim"))
-    b = batch.select("property_id", *[F.col(c).alias(f"b_{c}") for c in SCD_COLUMNS[1:]])
+    others = [c for c in dim.columns if c not in SCD_COLUMNS]
+    d = dim.select("*", F.lit(True).alias("_in_dim"))
+    b = batch.select("property_id", *[F.col(c).alias(f"b_{c}") for c in [*SCD_COLUMNS[1:], *others]])
     j = d.join(b, ["property_id"], "full_outer")
     exists = F.col("_in_dim").isNotNull()
     is_new = ~exists
@@ -370,7 +389,7 @@ def merge_scd3(dim: DataFrame, batch: DataFrame) -> DataFrame:
         F.when(is_new, F.lit(None).cast("string")).when(changed, F.col("tenure"))
         .otherwise(F.col("previous_tenure")).alias("previous_tenure"),
         F.when(is_new | changed, F.col("b_tenure_date")).otherwise(F.col("tenure_date")).alias("tenure_date"),
-        F.when(is_new, F.col("b_subzone_id")).otherwise(F.col("subzone_id")).alias("subzone_id"))
+        *[F.when(is_new, F.col(f"b_{c}")).otherwise(F.col(c)).alias(c) for c in ["subzone_id", *others]])
 
 
 def merge_insert_only(target: DataFrame, batch: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:

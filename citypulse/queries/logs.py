@@ -68,20 +68,30 @@ def disk_usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.disk_usage_report(_logs(spark, data_dir))
 
 
+def replace_dates(rows: DataFrame, path: str, start: dt.date, end: dt.date) -> None:
+    """Make the date partitions of [start, end] in the table at ``path`` hold exactly ``rows``.
+
+    Dates without rows are emptied, which a dynamic partition overwrite alone would not do.
+    """
+    overwrite_partitions(rows, path, ["date"])
+    filled = {r["date"] for r in rows.select("date").distinct().collect()}
+    for day in (start + dt.timedelta(days=n) for n in range((end - start).days + 1)):
+        if day not in filled:
+            overwrite_table(rows.drop("date").limit(0), os.path.join(path, f"date={day}"))
+
+
 def backfill_log_partitions(spark: SparkSession, data_dir: str,
                             start: dt.date = BACKFILL_START, end: dt.date = BACKFILL_END) -> DataFrame:
     """Rewrite the date partitions of [start, end] of a parsed access-log table in one job.
 
-    The target first holds a full load; the backfill then replaces only the
-    range's partitions (dynamic partition overwrite), twice to show that a
-    rerun yields the same table. Other partitions are left untouched.
+    The target first holds a full load; the backfill then replaces the range's
+    partitions and leaves all others untouched.
     """
     cols = ["file_path", "line_no", "ts", "url", "seconds", "date"]
     parsed = logs.parse_access_log(_logs(spark, data_dir)).withColumn("date", F.to_date("ts"))
     path = os.path.join(work_dir(spark, "access_backfill"), "records")
     overwrite_table(parsed.select(*cols), path, ["date"])
     in_range = parsed.where(F.col("date").between(F.lit(start), F.lit(end))).select(*cols)
-    for _ in range(2):
-        overwrite_partitions(in_range, path, ["date"])
+    replace_dates(in_range, path, start, end)
     table = spark.read.parquet(path)
     return table.where(F.col("date").between(F.lit(start), F.lit(end))).select(*cols)

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citypulse.plans import transit
 from citypulse.session import work_dir
-from citypulse.sources.sinks import overwrite_table
+from citypulse.sources.feeds import announced_buses, unreadable_arrivals
+from citypulse.sources.sinks import append_table, overwrite_table
 from citypulse.sources.tables import read_table
 
 
@@ -49,3 +50,25 @@ def current_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_bus_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return transit.latest_bus_positions(_polls(spark, data_dir))
+
+
+def bunching_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live alert rule over all polls at once, to compare the live alerts with."""
+    gaps = transit.gaps_in_minutes(transit.clean_arrival_polls(_polls(spark, data_dir)))
+    validity = transit.schedule_validity(read_table(spark, data_dir, "bus_schedules"))
+    return transit.bunching_alerts(gaps, validity).select(
+        "poll_id", "service_no", "polled_at", "band", "limit_min", "gap_12_min", "gap_23_min", "alert_bus", "lat", "lon")
+
+
+def load_arrival_responses(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Append every announced bus of the landed answers to the arrivals table below ``root``.
+
+    Unreadable answers go to the quarantine beside it, as landed. Returns the rows of this load.
+    """
+    responses = read_table(spark, data_dir, "arrival_responses")
+    root = root or work_dir(spark, "arrival_responses")
+    append_table(unreadable_arrivals(responses), os.path.join(root, "quarantine"))
+    batch = os.path.join(work_dir(spark, "arrival_batch"), "buses")
+    overwrite_table(announced_buses(responses), batch)
+    append_table(spark.read.parquet(batch), os.path.join(root, "arrivals"))
+    return spark.read.parquet(batch)

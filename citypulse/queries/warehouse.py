@@ -45,19 +45,19 @@ def _dim(spark, d, sales=None, rentals=None):
     return wh.build_property_dim(sales, rentals, _subzones(spark, d))
 
 
-def stage_property_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_property_sales(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Type raw sales; quarantine rejects with the reason; overwrite the staging table."""
     typed = wh.type_sales(_raw_sales(spark, data_dir))
-    out = work_dir(spark, "stage_property_sales")
+    out = root or work_dir(spark, "stage_property_sales")
     overwrite_table(wh.rejected(typed), os.path.join(out, "quarantine"))
     path = os.path.join(out, "staging")
     overwrite_table(wh.stage(typed), path)
     return spark.read.parquet(path).select(*wh.SALE_STAGE_COLUMNS)
 
 
-def stage_property_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_property_rentals(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     typed = wh.type_rentals(_raw_rentals(spark, data_dir))
-    out = work_dir(spark, "stage_property_rentals")
+    out = root or work_dir(spark, "stage_property_rentals")
     overwrite_table(wh.rejected(typed), os.path.join(out, "quarantine"))
     path = os.path.join(out, "staging")
     overwrite_table(wh.stage(typed), path)
@@ -76,15 +76,20 @@ def rental_only_properties(spark: SparkSession, data_dir: str) -> DataFrame:
         "property_id", "id", "txn_date", "type_code", "tenure_code", "subzone_id")
 
 
-def build_property_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the property dimension only if absent; return it read back."""
-    path = os.path.join(work_dir(spark, "property_dim"), "dim")
-    dim = _dim(spark, data_dir)
-    create_if_absent(dim, path)
-    create_if_absent(dim, path)  # a rerun is a no-op by construction
+def build_property_dim(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Create the property dimension at ``path`` (a new folder by default) only if absent; return it read back."""
+    path = path or os.path.join(work_dir(spark, "property_dim"), "dim")
+    create_if_absent(_dim(spark, data_dir), path)
     return spark.read.parquet(path).select(*wh.DIM_COLUMNS)
 
 
+def property_access_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Access metrics of every property, written with its dimension as a new snapshot."""
+    path = os.path.join(work_dir(spark, "property_dim_access"), "snapshot")
+    overwrite_table(wh.with_access_metrics(_dim(spark, data_dir), read_table(spark, data_dir, "property_access")), path)
+    return spark.read.parquet(path).select("property_id", *wh.ACCESS_NUMBERS, *wh.ACCESS_LISTS)
+
+
 def build_amenity_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.build_amenity_dim(read_table(spark, data_dir, "places"), _subzones(spark, data_dir))
 

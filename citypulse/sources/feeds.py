@@ -12,8 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BUS_FIELDS = [("EstimatedArrival", "eta"), ("Latitude", "lat"), ("Longitude", "lon"),
-              ("VisitNumber", "visit"), ("Load", "load"), ("Feature", "feature")]
 BUS_KEYS = ["NextBus", "SubsequentBus", "SubsequentBus3"]
 
 BUS = T.StructType([T.StructField("EstimatedArrival", T.StringType()),
@@ -46,28 +44,36 @@ def value_list(element: T.StructType) -> T.StructType:
     return T.StructType([T.StructField("value", T.ArrayType(element))])
 
 
-def flatten_arrivals(responses: DataFrame) -> DataFrame:
-    """One row per service of each arrival response, with the next three buses as columns.
+def _services(body: str):
+    """The list of services of a whole answer; null if it is cut off or is something else."""
+    return F.try_variant_get(F.try_parse_json(body), "$.Services", "array<variant>")
 
-    ``service_position`` keeps the service's place in the response (0 is the
-    first listed service). Coordinates and visit numbers are typed; missing
-    buses give nulls.
+
+def unreadable_arrivals(responses: DataFrame) -> DataFrame:
+    """Answers that are not one whole JSON object with a list of services, once each, as landed."""
+    return responses.where(_services("body").isNull()).dropDuplicates(["response_id"])
+
+
+def announced_buses(responses: DataFrame) -> DataFrame:
+    """One row for each bus that an arrival answer announces, of every service in it.
+
+    ``service_pos`` is the service's place in the answer, from 0, and ``bus_no`` the bus's, from
+    1, whether or not the buses before it have an estimate. ``eta`` is local time: the zone
+    offset is dropped. Each response_id counts once.
     """
-    parsed = responses.select("polled_at", F.from_json("body", ARRIVAL_RESPONSE).alias("r"))
-    services = parsed.select("polled_at", F.col("r.BusStopID").alias("stop_id"),
-                             F.posexplode_outer("r.Services").alias("service_position", "s"))
-    cols = [F.col("s.ServiceNo").alias("service_no"), F.col("s.Status").alias("status"),
-            F.col("s.Operator").alias("operator"), F.col("s.OriginatingID").alias("origin_id"),
-            F.col("s.TerminatingID").alias("terminal_id")]
-    for k, key in enumerate(BUS_KEYS, start=1):
-        bus = F.col(f"s.{key}")
-        cols += [F.coalesce(bus["EstimatedArrival"], F.lit("")).alias(f"eta_{k}"),
-                 bus["Latitude"].try_cast("double").alias(f"lat_{k}"),
-                 bus["Longitude"].try_cast("double").alias(f"lon_{k}"),
-                 bus["VisitNumber"].try_cast("int").alias(f"visit_{k}"),
-                 F.coalesce(bus["Load"], F.lit("")).alias(f"load_{k}"),
-                 F.coalesce(bus["Feature"], F.lit("")).alias(f"feature_{k}")]
-    return services.where(F.col("s").isNotNull()).select("polled_at", "stop_id", "service_position", *cols)
+    whole = responses.where(_services("body").isNotNull()).dropDuplicates(["response_id"])
+    parsed = whole.select("response_id", F.col("polled_at").try_cast("timestamp_ntz").alias("polled_at"),
+                          F.from_json("body", ARRIVAL_RESPONSE).alias("r"))
+    services = parsed.select("response_id", "polled_at", F.col("r.BusStopID").alias("stop_id"),
+                             F.posexplode("r.Services").alias("service_pos", "s"))
+    buses = services.select("response_id", "polled_at", "stop_id", "service_pos", F.col("s.ServiceNo").alias("service_no"),
+                            F.posexplode(F.array(*[F.col(f"s.{k}") for k in BUS_KEYS])).alias("place", "bus"))
+    eta = F.when(F.col("bus.EstimatedArrival").rlike(r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d"),
+                 F.left("bus.EstimatedArrival", F.lit(19)).try_cast("timestamp_ntz"))
+    return buses.select(
+        "response_id", "service_pos", (F.col("place") + 1).alias("bus_no"), "polled_at", "stop_id", "service_no",
+        eta.alias("eta"), F.col("bus.Latitude").try_cast("double").alias("lat"),
+        F.col("bus.Longitude").try_cast("double").alias("lon"), F.col("bus.Load").alias("load")).where("eta IS NOT NULL")
 
 
 def flatten_schedule(responses: DataFrame, services: list[str] | None = None) -> DataFrame:

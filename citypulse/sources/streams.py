@@ -43,7 +43,8 @@ def keyed_batch_writer(sink: str, keys: Sequence[str], prune_col: str,
     in the sink from an earlier batch are dropped (only sink partitions with
     the batch's ``prune_col`` values are read), and the rest overwrite the
     sink partitions ``(prune_col, batch_id)`` of this batch, so a replayed
-    batch rewrites the same files instead of adding rows.
+    batch rewrites the same files instead of adding rows. A batch may be empty: the
+    sink is read by its declared schema, not by what the first files hold.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -52,7 +53,7 @@ def keyed_batch_writer(sink: str, keys: Sequence[str], prune_col: str,
         # Distinct partition values of one micro-batch (dates), a short list.
         values = [r[0] for r in rows.select(prune_col).distinct().collect()]
         if values and path_exists(spark, sink):
-            seen = spark.read.parquet(sink).where(
+            seen = spark.read.schema(rows.schema).parquet(sink).where(
                 F.col(prune_col).isin(values) & (F.col("batch_id") != batch_id)).select(*keys)
             rows = rows.join(seen, list(keys), "left_anti")
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

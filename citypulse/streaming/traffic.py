@@ -31,7 +31,7 @@ def stream_congestion(spark: SparkSession, stream: DataFrame, incidents_path: st
         # Distinct snapshot dates of one micro-batch, a short list.
         dates = [r[0] for r in ctx.select("snapshot_date").distinct().collect()]
         if dates and path_exists(spark, table):
-            seen = spark.read.parquet(table).where(
+            seen = spark.read.schema(ctx.schema).parquet(table).where(
                 F.col("snapshot_date").isin(dates) & (F.col("batch_id") != batch_id)).select(
                 "link_id", "polled_at")
             ctx = ctx.join(seen, ["link_id", "polled_at"], "left_anti")

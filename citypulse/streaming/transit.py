@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from citypulse.operators.relational import broadcast_if_small
 from citypulse.plans import transit
 from citypulse.sources.streams import keyed_batch_writer
 
@@ -59,13 +58,13 @@ def stream_bunching_alerts(spark: SparkSession, stream: DataFrame, schedule_path
     """Alerts for polls closer than ``factor`` x the scheduled minimum frequency.
 
     The schedule table is read again in every micro-batch, so new schedule
-    lines are used without a restart; it is broadcast only after a size check.
+    lines are used without a restart.
     """
     def alerts(batch: DataFrame) -> DataFrame:
         validity = transit.schedule_validity(spark.read.parquet(schedule_path))
         clean = transit.clean_polls_rows(transit.validate_polls(batch))
         return _with_dates(transit.bunching_alerts(transit.gaps_in_minutes(clean),
-                                                   broadcast_if_small(validity), factor))
+                                                   validity, factor))
     writer = keyed_batch_writer(sink, ["poll_id"], "poll_date", alerts)
     return (stream.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
