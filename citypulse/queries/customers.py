@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from citypulse.plans import customers as cu
 from citypulse.plans import models
 from citypulse.session import work_dir
-from citypulse.sources.sinks import write_delimited
+from citypulse.sources.sinks import overwrite_table, write_delimited
 from citypulse.sources.tables import read_table
 
 
@@ -87,6 +88,18 @@ def bagged_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.bagged_trees(_customers(spark, data_dir))[1]
 
 
+def cross_validate_bagging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out predictions of bagged trees; the accuracy of each fold, and over all, is written beside them."""
+    out = work_dir(spark, "cross_validate_bagging")
+    overwrite_table(models.cross_validate_bagging(_customers(spark, data_dir)), os.path.join(out, "predictions"))
+    found = spark.read.parquet(os.path.join(out, "predictions"))
+    right = F.avg((F.col("decision") == F.col("predicted")).cast("double")).alias("accuracy")
+    folds = found.groupBy("repeat", "fold").agg(right)
+    overwrite_table(folds.unionByName(folds.agg(F.avg("accuracy").alias("accuracy")), allowMissingColumns=True),
+                    os.path.join(out, "accuracy"))
+    return found
+
+
 def tune_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.tune_random_forest(_customers(spark, data_dir))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from citypulse.operators.relational import top_n_per_group
 from citypulse.plans import tagging, text_models
 from citypulse.plans import text_mining as tm
 from citypulse.session import work_dir
-from citypulse.sources.sinks import write_delimited
+from citypulse.sources.sinks import overwrite_table, write_delimited
 from citypulse.sources.tables import read_table
 
 
@@ -129,11 +130,36 @@ def cluster_top_terms(spark: SparkSession, data_dir: str, n_terms: int = 12) ->
     reports, content, n = _vocab(spark, data_dir)
     weights = tm.report_tfidf(content, tm.ngram_vocabulary(content, n), n)
     labels = tm.extract_labels(reports).where(F.col("cause").isNotNull())
-    sizes = labels.groupBy("cause").agg(F.count(F.lit(1)).alias("size"))
-    sums = weights.join(labels, ["case_id"]).groupBy("cause", "term").agg(F.sum("weight").alias("w"))
-    mean = sums.join(sizes, ["cause"]).withColumn("mean_weight", F.col("w") / F.col("size"))
-    top = top_n_per_group(mean, ["cause"], [F.desc("mean_weight"), F.asc("term")], n_terms)
-    return top.select("cause", F.col("rank").cast("int"), "term", "mean_weight", "size")
+    return _top_terms(weights, labels, "cause", n_terms)
+
+
+def _top_terms(weights: DataFrame, labels: DataFrame, group: str, n_terms: int = 12) -> DataFrame:
+    sizes = labels.groupBy(group).agg(F.count(F.lit(1)).alias("size"))
+    sums = weights.join(labels, ["case_id"]).groupBy(group, "term").agg(F.sum("weight").alias("w"))
+    mean = sums.join(sizes, [group]).withColumn("mean_weight", F.col("w") / F.col("size"))
+    top = top_n_per_group(mean, [group], [F.desc("mean_weight"), F.asc("term")], n_terms)
+    return top.select(group, F.col("rank").cast("int"), "term", "mean_weight", "size")
+
+
+def cluster_reports_lsa(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eleven clusters of reports by their two-dimensional latent semantic vectors.
+
+    Titles and clusters are exported as a delimited file; the mean silhouette and the
+    twelve heaviest terms of each cluster are written beside it.
+    """
+    reports, content, n = _vocab(spark, data_dir)
+    out, vocabulary = work_dir(spark, "lsa_clusters"), tm.ngram_vocabulary(content, n)
+    overwrite_table(text_models.lsa_projection(text_models.tfidf_vectors(reports, content, vocabulary, n)),
+                    os.path.join(out, "points"))
+    points = VectorAssembler(inputCols=["dim_1", "dim_2"], outputCol="features").transform(
+        spark.read.parquet(os.path.join(out, "points")))
+    clusters = text_models.cluster_reports(points.select("case_id", "features"))
+    labels = clusters.select("case_id", F.col("cluster").cast("string").alias("label"))
+    overwrite_table(text_models.silhouette(points, labels), os.path.join(out, "silhouette"))
+    overwrite_table(_top_terms(tm.report_tfidf(content, vocabulary, n), clusters, "cluster"), os.path.join(out, "terms"))
+    titled = reports.select("case_id", "title").join(clusters, "case_id")
+    write_delimited(titled, os.path.join(out, "clusters"))
+    return titled
 
 
 def lsa_projection(spark: SparkSession, data_dir: str) -> DataFrame:

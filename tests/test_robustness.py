@@ -14,6 +14,8 @@ from citypulse.plans import logs, models, pages, tagging
 from citypulse.plans import warehouse as wh
 from citypulse.queries.logs import replace_dates
 from citypulse.queries.pages import ArticleStore
+from citypulse.plans.text_models import lsa_projection
+from citypulse.queries.text_mining import _vectors, cluster_reports_lsa
 from citypulse.queries.transit import bunching_alerts, load_arrival_responses
 from citypulse.queries.streams import stream_bunching_alerts
 from citypulse.queries.warehouse import build_property_dim, property_access_metrics
@@ -161,3 +163,21 @@ def test_alerts_of_all_polls_equal_the_live_ones(spark, odd_dir):
 def test_access_metrics_cover_every_property_once(spark, odd_dir):
     found = property_access_metrics(spark, odd_dir).collect()
     assert len({r["property_id"] for r in found}) == len(found) == build_property_dim(spark, odd_dir).count()
+
+
+def test_lsa_clusters_are_a_fixed_point(spark, small_dir):
+    clusters = cluster_reports_lsa(spark, small_dir)
+    reports, vectors = _vectors(spark, small_dir)
+    points = lsa_projection(vectors).join(clusters, "case_id").toPandas()
+    centres = points.groupby("cluster")[["dim_1", "dim_2"]].mean()
+    spread = np.linalg.norm(points[["dim_1", "dim_2"]].to_numpy()[:, None] - centres.to_numpy()[None], axis=2)
+    own = spread[np.arange(len(points)), centres.index.get_indexer(points["cluster"])]
+    assert len(points) == reports.count() and (own <= spread.min(axis=1) + 1e-6).all()
+
+
+def test_bagging_folds_hold_every_training_customer_once(spark, small_dir):
+    customers = read_table(spark, small_dir, "bank_customers")
+    found = models.cross_validate_bagging(customers, folds=3, repeats=1).toPandas()
+    train, _ = models.split(customers)
+    assert sorted(found["id"]) == sorted(r["id"] for r in train.select("id").collect())
+    assert set(found["fold"]) == {1, 2, 3} and set(found["predicted"]) <= {"None", "A", "B"}
