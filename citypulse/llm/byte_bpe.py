@@ -115,7 +115,7 @@ class TextEncoder:
     with what it has learned, from task to task.
     """
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, limit: int = 200_000):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, limit: int = 150_000):
         self.settings, self.limit = (ranks, pattern, limit), limit
         self.encoder = ByteEncoder(ranks, pattern)
         self.known = _Pieces(self.encoder)
