@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from array import array
 from itertools import chain
 from pathlib import Path
 
@@ -14,17 +15,18 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from citypulse.llm.id_coder import decode_blocks, encode_blocks
-from citypulse.llm.words import slices
+from citypulse.llm.words import slices, text_bytes
 
 
 class WordTokenizer:
-    """Encodes texts with a ``tokenizers`` file that never joins words across a space.
+    """Encodes texts with a ``tokenizers`` file that never joins words across white space.
 
-    Each distinct word is encoded once, up to ``limit`` words. Broadcast as its
-    settings: every Python worker builds its own and keeps it from task to task.
+    Each distinct word is encoded once and kept as the bytes of its ids, up to ``limit``
+    words. Broadcast as its settings: every Python worker builds its own and keeps it
+    from task to task.
     """
 
-    def __init__(self, definition: str, limit: int = 400_000):
+    def __init__(self, definition: str, limit: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         self.settings, self.limit, self.known = (definition, limit), limit, {}
         self.tokenizer = Tokenizer.from_str(definition)
@@ -33,15 +35,15 @@ class WordTokenizer:
     def __reduce__(self):
         return WordTokenizer, self.settings
 
-    def __call__(self, texts: list[str | None]) -> list[np.ndarray]:
-        """The ids of each text, without special tokens; none for null."""
+    def __call__(self, texts: list[bytes]) -> list[np.ndarray]:
+        """The ids of each UTF-8 text, without special tokens."""
         if len(self.known) > self.limit:
             self.known = {}
-        words = [(t or "").split(" ") for t in texts]
+        words = [t.split() for t in texts]
         new = list(set(chain.from_iterable(words)).difference(self.known))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = found.ids
-        return [np.fromiter(chain.from_iterable(map(self.known.__getitem__, ws)), np.int32) for ws in words]
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
+        self.known.update((w, array("i", f.ids).tobytes()) for w, f in zip(new, found))
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, ws)), np.int32) for ws in words]
 
 
 def write_archive(spark: SparkSession, documents: DataFrame, tokenizer_file: str, path: str, end_id: int = 1,
@@ -78,7 +80,7 @@ def write_archive(spark: SparkSession, documents: DataFrame, tokenizer_file: str
         if held:
             yield segment()
 
-    (documents.select("doc_id", F.col("text").cast("string").alias("text"))
+    (documents.select("doc_id", text_bytes())
      .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
      .mapInPandas(encode, f"part int, offset long, doc_ids array<{kind}>, lengths array<int>, blocks array<binary>")
      .write.parquet(path))
