@@ -232,3 +232,25 @@ def accuracy(df: DataFrame, actual: str = "decision", predicted: str = "predicte
     return d.agg(F.count(F.lit(1)).alias("customers"),
                  (F.lit(100.0) * F.avg((F.col(actual) == F.col(predicted)).cast("double")))
                  .alias("accuracy_pct"))
+
+
+def rank_campaign(predictions: DataFrame, customers: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Expected profit of every customer in ``predictions`` (id, decision, predicted), the best ``k`` ranked."""
+    totals = score_customers(customers).select("id", "total")
+    plan = predictions.join(totals, ["id"]).select(
+        "id", "decision", "predicted", "total", profit(F.col("predicted"), F.col("total")).alias("profit"))
+    order = [F.desc("profit"), F.col("id")]
+    best = plan.where(F.col("profit").isNotNull()).select("id", "profit").orderBy(*order).limit(k)
+    # The window runs over the k rows left after the top-k, never the whole table.
+    ranks = best.select("id", F.row_number().over(Window.orderBy(*order)).alias("campaign_rank"))
+    return plan.join(ranks, ["id"], "left")
+
+
+def campaign_outcome(plan: DataFrame, customers: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Total profit of the chosen customers, and of the ``k`` best by actual decision and known score."""
+    known = plan.select("id", "decision").join(distinct_customers(customers).select("id", "known_score"), ["id"])
+    best = _top_sum(known.select("id", profit(F.col("decision"), F.col("known_score")).alias("best_total")),
+                    "best_total", k)
+    chosen = plan.where(F.col("campaign_rank").isNotNull()).agg(F.sum("profit").alias("chosen_total"))
+    # Both sides are single-row aggregates.
+    return chosen.join(best, how="cross")

@@ -9,6 +9,8 @@ conditional aggregate per hour.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -239,3 +241,21 @@ def disk_usage_report(logs: DataFrame) -> DataFrame:
     x = F.col("used_pct")
     return last.select("host", "report_time", "mount", "used_pct",
                        F.when(x < 75, "green").when(x < 90, "amber").otherwise("red").alias("status"))
+
+
+# ---------------------------------------------------------------- all areas
+
+def hourly_operations_board(logs: DataFrame) -> DataFrame:
+    """Green, amber and red checks per hour and area, with the worst colour among them."""
+    latency = hourly_latency_report(logs)
+    statuses = F.explode(F.array(*[f"status_{s}" for s in STATUS_LIMITS], "status_no_idle"))
+    checks = [("latency", latency.select("hour", statuses.alias("check"))),
+              ("signals", hourly_signal_counts(logs).select("hour", F.col("status").alias("check"))),
+              ("servers", server_health(logs).select(hour_start("ts").alias("hour"), F.col("status").alias("check"))),
+              ("disks", disk_usage_report(logs).select(hour_start("report_time").alias("hour"),
+                                                       F.col("status").alias("check")))]
+    rows = reduce(DataFrame.unionByName, [c.withColumn("area", F.lit(area)) for area, c in checks])
+    counts = rows.where(F.col("hour").isNotNull() & F.col("check").isNotNull()).groupBy("hour", "area").agg(
+        *[F.count_if(F.col("check") == colour).alias(colour) for colour in ("green", "amber", "red")])
+    return counts.withColumn("status", F.when(F.col("red") > 0, "red").when(F.col("amber") > 0, "amber")
+                             .otherwise("green"))

@@ -16,6 +16,8 @@ from citypulse.operators.spatial import radius_join
 ARTERIAL_CATEGORIES = ["B", "C", "D"]
 SLOW_BAND_MAX = 2
 ENRICH_RADIUS_M = 1000.0
+# Incident messages begin with the time of the report, as in "(2/3)17:47 ".
+REPORT_TIME = r"^\(\d{1,2}/\d{1,2}\)\d{2}:\d{2} "
 
 CONTEXT_COLUMNS = ["link_id", "polled_at", "road_name", "road_category", "speed_band",
                    "min_speed", "max_speed", "end_lat", "end_lon", "incident_type",
@@ -158,3 +160,25 @@ def congestion_json(context: DataFrame) -> DataFrame:
     """Context rows as JSON object text with nulls kept (times as ISO text)."""
     record = F.to_json(F.struct(*CONTEXT_COLUMNS), {"ignoreNullFields": "false"})
     return context.select("link_id", "polled_at", record.alias("record"))
+
+
+def incident_impact(speeds: DataFrame, incidents: DataFrame, metres: float = ENRICH_RADIUS_M) -> DataFrame:
+    """Mean speed band of the links near each incident, just before it and while it lasted.
+
+    The distance search runs once for each link end point; its readings are then found by key.
+    """
+    seen = incidents.groupBy(F.regexp_replace("message", REPORT_TIME, "").alias("description"), "lat", "lon").agg(
+        F.min("polled_at").alias("first_seen"), F.max("polled_at").alias("last_seen"))
+    readings = speeds.dropDuplicates(["link_id", "polled_at"]).select(
+        "link_id", "polled_at", "speed_band",
+        location_point("location", 2).alias("end_lat"), location_point("location", 3).alias("end_lon"))
+    point = ["link_id", "end_lat", "end_lon"]
+    near = radius_join(readings.select(*point).distinct(), seen, metres, ("end_lat", "end_lon"), ("lat", "lon"))
+    incident, when = ["description", "lat", "lon", "first_seen", "last_seen"], F.col("polled_at")
+    links = readings.join(near, point).groupBy(*incident, "link_id").agg(
+        F.max_by("speed_band", F.when(when < F.col("first_seen"), when)).alias("before"),
+        F.avg(F.when(when.between(F.col("first_seen"), F.col("last_seen")), F.col("speed_band"))).alias("during"))
+    both = links.where(F.col("before").isNotNull() & F.col("during").isNotNull())
+    return both.groupBy(*incident).agg(
+        F.count(F.lit(1)).alias("links"), F.avg("before").alias("band_before"), F.avg("during").alias("band_during"),
+        (F.avg("before") - F.avg("during")).alias("slowdown"))

@@ -278,3 +278,30 @@ def bunching_alerts(gaps: DataFrame, validity: DataFrame, factor: int = 10) -> D
         "alert_bus",
         F.when(F.col("alert_bus") == 1, F.col("lat_1")).otherwise(F.col("lat_3")).alias("lat"),
         F.when(F.col("alert_bus") == 1, F.col("lon_1")).otherwise(F.col("lon_3")).alias("lon"))
+
+
+# ---------------------------------------------------------------- archived text records
+
+#: Fields of an archived poll, in their order on the line.
+ARCHIVE_FIELDS = [(name, "string") for name in (
+    "polled_at", "service_no", "status", "operator", "origin_id", "terminal_id")] + [
+    (f"{name}_{bus}", kind) for bus in (1, 2, 3) for name, kind in (
+        ("eta", "string"), ("lat", "double"), ("lon", "double"), ("visit", "int"), ("load", "string"),
+        ("feature", "string"))]
+
+
+def archived_fields(lines: DataFrame) -> DataFrame:
+    """Adds the ``fields`` of each line: comma-separated text, without double quotes."""
+    return lines.withColumn("fields", F.split(F.translate("line", '"', ""), ",", -1))
+
+
+def archived_polls(lines: DataFrame) -> DataFrame:
+    """Typed polls of the lines with the right number of fields; an empty field is null."""
+    whole = archived_fields(lines).where(F.size("fields") == len(ARCHIVE_FIELDS))
+    return whole.select(*[F.nullif(F.col("fields")[i], F.lit("")).try_cast(kind).alias(name)
+                          for i, (name, kind) in enumerate(ARCHIVE_FIELDS)])
+
+
+def misshapen_lines(lines: DataFrame) -> DataFrame:
+    """Quarantine: lines with too few or too many fields."""
+    return archived_fields(lines).where(F.size("fields") != len(ARCHIVE_FIELDS))

@@ -172,6 +172,7 @@ def build_property_dim(sales: DataFrame, rentals: DataFrame, subzones: DataFrame
 ACCESS_NUMBERS = ["schools_500m", "rail_stops_500m", "bus_stops_500m", "centre_car_s", "centre_transit_s",
                   "airport_car_s", "airport_transit_s"]
 ACCESS_LISTS = ["rail_stops_nearby", "bus_stops_nearby"]
+ACCESS_COLUMNS = ["property_id", *ACCESS_NUMBERS, *ACCESS_LISTS]
 
 
 def with_access_metrics(dim: DataFrame, access: DataFrame) -> DataFrame:
@@ -325,6 +326,36 @@ def build_subzone_dim(subzones: DataFrame, amenity: DataFrame, density: DataFram
     return base
 
 
+# ---------------------------------------------------------------- prices and yields
+
+def price_by_area_score(facts: DataFrame, dim: DataFrame, zones: DataFrame) -> DataFrame:
+    """Mean sale price at each level of each of the four area scores.
+
+    Sales are summed up by subzone first, so only one row for each meets its scores.
+    """
+    per_zone = facts.where(F.col("price_psf").isNotNull()).join(dim.select("property_id", "subzone_id"), ["property_id"]) \
+        .groupBy("subzone_id").agg(F.count(F.lit(1)).alias("n"), F.sum("price_psf").alias("total"))
+    scores = F.explode(F.array(*[F.struct(F.lit(area).alias("area_index"), F.col(f"{area}_score").alias("score"))
+                                 for area in ("amenity", "density", "health", "safety")]))
+    levels = per_zone.join(zones, ["subzone_id"]).select("subzone_id", "n", "total", scores.alias("s"))
+    return levels.where(F.col("s.score").isNotNull()).groupBy("s.area_index", "s.score").agg(
+        F.count_distinct("subzone_id").alias("subzones"), F.sum("n").alias("sales"),
+        (F.sum("total").cast("double") / F.sum("n")).alias("avg_price_psf"))
+
+
+def rental_yield(sales: DataFrame, rentals: DataFrame, dim: DataFrame) -> DataFrame:
+    """Yearly rent in percent of the sale price, both per square foot, by subzone, year and class."""
+    group = ["subzone_id", "year", "property_class"]
+    area = (F.col("area_lo").cast("double") + F.col("area_hi")) / 2
+    rent = F.when(area > 0, F.lit(12) * F.col("monthly_rent").cast("double") / area)
+    rents = rentals.withColumn("rent_psf", rent).where(F.col("rent_psf").isNotNull()).join(
+        dim.select("property_id", "subzone_id", "property_class"), ["property_id"]).groupBy(*group).agg(
+        F.count(F.lit(1)).alias("rentals"), F.avg("rent_psf").alias("avg_rent_psf"))
+    return yearly_price_fact(sales, dim).join(rents, group).select(
+        *group, "sales", "rentals", "avg_price_psf", "avg_rent_psf",
+        F.try_divide(F.lit(100) * F.col("avg_rent_psf"), F.col("avg_price_psf")).alias("yield_pct"))
+
+
 # ---------------------------------------------------------------- constraint reports
 
 def key_report(df: DataFrame, table: str, key: Column) -> DataFrame:

@@ -112,3 +112,14 @@ def model_accuracy_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "bagged_trees": models.bagged_trees(c)[1],
         "knn_classify": models.knn_classify(c),
     })
+
+
+def plan_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers of the next campaign, by decisions that a tree predicts; saves the tree and a profit report."""
+    customers, out = _customers(spark, data_dir), work_dir(spark, "campaign")
+    model, predictions = models.decision_tree(customers)
+    models.save_model(model, os.path.join(out, "model"))
+    overwrite_table(cu.rank_campaign(predictions, customers), os.path.join(out, "plan"))
+    plan = spark.read.parquet(os.path.join(out, "plan"))
+    overwrite_table(cu.campaign_outcome(plan, customers), os.path.join(out, "report"))
+    return plan

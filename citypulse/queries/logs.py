@@ -95,3 +95,7 @@ def backfill_log_partitions(spark: SparkSession, data_dir: str,
     replace_dates(in_range, path, start, end)
     table = spark.read.parquet(path)
     return table.where(F.col("date").between(F.lit(start), F.lit(end))).select(*cols)
+
+
+def hourly_operations_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    return logs.hourly_operations_board(_logs(spark, data_dir))

@@ -38,3 +38,8 @@ def link_nearest_incident(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_gantry_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     speeds, _, places = _inputs(spark, data_dir)
     return traffic.link_gantry_pairs(speeds, places)
+
+
+def incident_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    speeds, incidents, _ = _inputs(spark, data_dir)
+    return traffic.incident_impact(speeds, incidents)

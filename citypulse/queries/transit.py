@@ -10,7 +10,7 @@ from citypulse.plans import transit
 from citypulse.session import work_dir
 from citypulse.sources.feeds import announced_buses, unreadable_arrivals
 from citypulse.sources.sinks import append_table, overwrite_table
-from citypulse.sources.tables import read_table
+from citypulse.sources.tables import read_table, scan_text
 
 
 def _polls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,3 +72,11 @@ def load_arrival_responses(spark: SparkSession, data_dir: str, root: str | None
     overwrite_table(announced_buses(responses), batch)
     append_table(spark.read.parquet(batch), os.path.join(root, "arrivals"))
     return spark.read.parquet(batch)
+
+
+def load_poll_archive(spark: SparkSession, archive: str, root: str | None = None) -> DataFrame:
+    """Typed polls of the text files in ``archive``; lines of another shape go to a quarantine below ``root``."""
+    lines = scan_text(spark, archive)
+    overwrite_table(transit.misshapen_lines(lines),
+                    os.path.join(root or work_dir(spark, "poll_archive"), "quarantine"))
+    return transit.archived_polls(lines)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from citypulse.plans import warehouse as wh
 from citypulse.session import work_dir
 from citypulse.sources.sinks import (append_table, create_if_absent, overwrite_table)
-from citypulse.sources.tables import read_as_text, read_table
+from citypulse.sources.tables import all_text_schema, read_as_text, read_table, scan_csv
 
 CUTOFF = wh.DEFAULT_CUTOFF
 
@@ -159,6 +159,35 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
                                  read_table(spark, data_dir, "places"), _subzones(spark, data_dir))
 
 
+def price_by_area_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    sales, rentals = _staged(spark, data_dir)
+    dim = _dim(spark, data_dir, sales, rentals)
+    return wh.price_by_area_score(wh.sales_fact(sales, dim), dim, build_subzone_dim(spark, data_dir))
+
+
+def rental_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    sales, rentals = _staged(spark, data_dir)
+    dim = _dim(spark, data_dir, sales, rentals)
+    return wh.rental_yield(wh.sales_fact(sales, dim), wh.rentals_fact(rentals, dim), dim)
+
+
+RAW_TABLES = {"property_sales": wh.SALE_COLUMNS, "property_rentals": wh.RENTAL_COLUMNS,
+              "property_access": wh.ACCESS_COLUMNS}
+
+
+def load_raw_extracts(spark: SparkSession, extracts: str, root: str | None = None) -> DataFrame:
+    """Load the comma-separated files below ``extracts``, a folder for each raw table, as text.
+
+    Each raw table below ``root`` is replaced. Returns its name and fields for every record.
+    """
+    root, loaded = root or work_dir(spark, "raw"), []
+    for name, columns in RAW_TABLES.items():
+        path = os.path.join(root, name)
+        overwrite_table(scan_csv(spark, os.path.join(extracts, name), all_text_schema(columns)), path)
+        loaded.append(spark.read.parquet(path).select(F.lit(name).alias("raw_table"), F.array(*columns).alias("fields")))
+    return reduce(DataFrame.unionByName, loaded)
+
+
 # ---------------------------------------------------------------- increments
 
 def _split_inputs(spark: SparkSession, data_dir: str, cutoff: dt.date):

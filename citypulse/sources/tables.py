@@ -30,10 +30,15 @@ def read_as_text(spark: SparkSession, data_dir: str, name: str,
 
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType,
              sep: str = ",") -> DataFrame:
-    """Delimited file(s) with one header row; quoted fields may hold the separator."""
-    return (spark.read.schema(schema).option("header", True).option("sep", sep)
-            .option("quote", '"').option("escape", '"').option("mode", "PERMISSIVE")
-            .csv(path))
+    """Delimited files with a header row each; quoted fields may hold separators and line breaks.
+
+    Empty fields are null, quoted or not. A file is read by one task, so large
+    extracts should come in several.
+    """
+    rows = (spark.read.schema(schema).option("header", True).option("sep", sep).option("multiLine", True)
+            .option("quote", '"').option("escape", '"').option("mode", "PERMISSIVE").csv(path))
+    return rows.select(*[F.nullif(F.col(f.name), F.lit("")).alias(f.name) if isinstance(f.dataType, T.StringType)
+                         else F.col(f.name) for f in schema])
 
 
 def scan_text(spark: SparkSession, glob: str) -> DataFrame:
