@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import base64
+from array import array
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -97,14 +97,14 @@ class ByteEncoder:
 
 
 class _Pieces(dict):
-    """Encodings of pieces, made when first asked for."""
+    """Ids of pieces as the bytes of 32-bit integers, made when first asked for."""
 
     def __init__(self, encoder: ByteEncoder):
         super().__init__()
         self.encoder = encoder
 
-    def __missing__(self, piece: str) -> tuple[int, ...]:
-        self[piece] = ids = tuple(self.encoder.encode_piece(piece.encode()))
+    def __missing__(self, piece: str) -> bytes:
+        self[piece] = ids = array("i", self.encoder.encode_piece(piece.encode())).tobytes()
         return ids
 
 
@@ -115,7 +115,7 @@ class TextEncoder:
     with what it has learned, from task to task.
     """
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, limit: int = 150_000):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, limit: int = 600_000):
         self.settings, self.limit = (ranks, pattern, limit), limit
         self.encoder = ByteEncoder(ranks, pattern)
         self.known = _Pieces(self.encoder)
@@ -126,8 +126,7 @@ class TextEncoder:
     def __call__(self, text: str) -> np.ndarray:
         if len(self.known) > self.limit:
             self.known = _Pieces(self.encoder)
-        ids = chain.from_iterable(map(self.known.__getitem__, self.encoder.pieces(text)))
-        return np.fromiter(ids, np.int32)
+        return np.frombuffer(b"".join(map(self.known.__getitem__, self.encoder.pieces(text))), np.int32)
 
 
 def encode_documents(spark: SparkSession, documents: DataFrame, ranks: dict[bytes, int],
