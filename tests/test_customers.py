@@ -80,3 +80,18 @@ def test_tree_beats_majority(spark, small_dir):
     train, _ = models.split(raw)
     shares = [r["count"] for r in train.groupBy("decision").count().collect()]
     assert acc >= max(shares) / sum(shares)
+
+
+def test_tuning_compares_and_delivers_whole_forests(spark, monkeypatch):
+    rows = [(i, "F" if i % 2 else "M", "single", 20.0 + i, 0, "IT", "postgrad", 100.0 * i, 50.0 * i, 10.0 * i,
+             "A" if i % 3 else "B", None, 1.0) for i in range(60)]
+    estimator, grown = models.random_forest_estimator, []
+
+    def record(trees=500, *args, **kwargs):
+        grown.append(trees)
+        return estimator(2, *args, **kwargs)
+
+    monkeypatch.setattr(models, "random_forest_estimator", record)
+    found = models.tune_random_forest(_customers(spark, rows), candidates=("1", "2"), folds=2, repeats=1)
+    assert found.where("chosen").count() == 1
+    assert grown == [500, 500]
