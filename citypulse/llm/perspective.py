@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SYSTEM = "system"
@@ -19,24 +19,28 @@ def rotate_perspectives(turns: DataFrame, turns_per_part: int = 1024) -> DataFra
     ranges, [start, end), that the chosen speaker wrote, end mark included: the
     only part of the text that a model is trained on.
 
-    ``turns`` has conv_id, turn, role and text; other columns are ignored. A
-    conversation is cut into parts of ``turns_per_part`` turn numbers, so that
-    an endless one is never gathered whole; in a part, only those who speak in
-    it get a perspective. Order: turn number (null first), then speaker, then
-    text; repeated rows stay. A null or blank role is the speaker ``unnamed``, a
+    ``turns`` has conv_id, turn, role and text; other columns are ignored. Order:
+    turn number (null first), then speaker, then text; repeated rows stay. In that
+    order a conversation is cut into parts of ``turns_per_part`` messages, so that
+    an endless one is never gathered whole. Everyone who speaks anywhere in it gets
+    every part, also those in which they are silent: the parts of a speaker in order
+    are the whole dialogue. A null or blank role is the speaker ``unnamed``, a
     null text is empty, and ``<|`` inside a text is written ``< |`` so that no
     message can forge a block. A conversation of system messages alone gives no row.
     """
     role = F.trim(F.coalesce(F.col("role").cast("string"), F.lit("")))
     body = F.replace(F.coalesce(F.col("text").cast("string"), F.lit("")), F.lit("<|"), F.lit("< |"))
     name = F.regexp_replace(F.when(role == "", UNNAMED).otherwise(role), r"[|<>\s]+", "_")
+    messages = turns.select("conv_id", F.struct(F.col("turn"), name.alias("speaker"), body.alias("content")).alias("message"))
+    place = F.row_number().over(Window.partitionBy("conv_id").orderBy("message"))
     parts = (
-        turns.select("conv_id", F.floor(F.coalesce("turn", F.lit(0)) / turns_per_part).alias("part"),
-                     F.struct(F.col("turn"), name.alias("speaker"), body.alias("content")).alias("message"))
-        .groupBy("conv_id", "part")
+        messages.withColumn("part", F.floor((place - 1) / turns_per_part))
+        # Parts of one long conversation are rendered by different tasks.
+        .repartition("conv_id", "part").groupBy("conv_id", "part")
         .agg(F.sort_array(F.collect_list("message")).alias("messages")))
-    speakers = F.array_except(F.array_distinct("messages.speaker"), F.array(F.lit(SYSTEM)))
-    views = parts.select("conv_id", "part", "messages", F.explode(speakers).alias("speaker"))
+    speakers = messages.select(F.col("conv_id").alias("spoken_in"), "message.speaker").filter(
+        F.col("speaker") != SYSTEM).distinct()
+    views = parts.join(speakers, F.col("conv_id").eqNullSafe(F.col("spoken_in")))
 
     def block(message):
         own, system = message["speaker"] == F.col("speaker"), message["speaker"] == SYSTEM
@@ -45,7 +49,7 @@ def rotate_perspectives(turns: DataFrame, turns_per_part: int = 1024) -> DataFra
         return F.struct(own.alias("own"), F.length(head).alias("head"),
                         F.concat(head, message["content"], F.lit("<|end|>\n")).alias("text"))
 
-    views = views.withColumn("blocks", F.transform("messages", block)).drop("messages")
+    views = views.withColumn("blocks", F.transform("messages", block)).drop("messages", "spoken_in")
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
 
     def advance(state, b):

@@ -24,6 +24,19 @@ def test_every_speaker_gets_a_perspective(spark):
     assert len(rows[3, "ann"]["loss_spans"]) == 2
 
 
+def test_every_speaker_gets_all_parts(spark):
+    # Made-up chat turns: ann speaks once, and turn numbers are missing, repeated or far apart.
+    turns = [(c, t, "bo" if i else "ann", f"line {i}") for c in (1, None)
+             for i, t in enumerate([None, None, None, 4, 4, 4, 5000])]
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    whole = {(r["conv_id"], r["speaker"]): r["text"] for r in rotate_perspectives(table).collect()}
+    parts = rotate_perspectives(table, turns_per_part=2).collect()
+    assert len(whole) == 4 and len(parts) == 16 and max(r["n_messages"] for r in parts) == 2
+    for (conv, speaker), text in whole.items():
+        own = sorted((r["part"], r["text"]) for r in parts if (r["conv_id"], r["speaker"]) == (conv, speaker))
+        assert "".join(t for _, t in own) == text and text.count("<|end|>") == 7
+
+
 def test_languages_are_told_apart(spark, make_documents, odd_texts):
     words = {"xx": "aba cada bada abada daba".split(), "yy": "oro tomo moto oroto roto".split()}
     rng = np.random.default_rng(0)
