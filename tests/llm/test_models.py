@@ -8,6 +8,7 @@ from citypulse.llm.language import identify_languages, learn_languages
 from citypulse.llm.nearest import nearest_vectors
 from citypulse.llm.perspective import rotate_perspectives
 from citypulse.llm.quality import score_quality, train_quality
+from citypulse.llm.words import hash_words
 
 
 def test_every_speaker_gets_a_perspective(spark):
@@ -89,6 +90,23 @@ def test_class_model_counts_and_probabilities(spark, make_documents, odd_texts):
     assert (10 ** first).sum() < 1
 
 
+def test_rare_words_get_the_class_of_their_neighbours(spark, make_documents):
+    # Made-up words: all rare ones end alike; half stand where "ash" does, and half where "oak" does.
+    rng = np.random.default_rng(2)
+    texts = [" ".join(f"a {rng.choice(['ash', f'{rng.integers(40)}one'])} b {rng.choice(['oak', f'{rng.integers(40, 80)}one'])}"
+                      for _ in range(6)) for _ in range(300)]
+    for carried in (1000, 10):
+        model, words = learn_classes(spark, make_documents(texts), classes=6, clustered_words=5, endings=1,
+                                     counted_words=carried)
+        kinds = {r["word"]: r["kind"] for r in words.collect()}
+        first, second = ({kinds[int(h)] for h in hash_words([b"%done" % i for i in part]).view(np.int64)}
+                         for part in (range(40), range(40, 80)))
+        assert len(first) == len(second) == 1 and first != second
+        right, wrong = sorted(score_texts(spark, make_documents(["a 3one b 50one", "a 50one b 3one"]), model, words)
+                              .collect())
+        assert right["score"] > wrong["score"] + 1
+
+
 def test_class_model_of_an_empty_table(spark, make_documents):
     model, counts = learn_classes(spark, make_documents([]))
     assert score_texts(spark, make_documents(["a b", None]), model, counts).count() == 2
