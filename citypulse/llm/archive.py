@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from itertools import chain
 from pathlib import Path
@@ -18,12 +19,28 @@ from citypulse.llm.id_coder import decode_blocks, encode_blocks
 from citypulse.llm.words import slices, text_bytes
 
 
+#: What a tokenizer that splits words into letters, digits and punctuation finds in lower-case Latin-1 text.
+PIECES = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[a-zªµºß-öø-ÿ]+|[0-9²³¹¼-¾]|[^a-zªµºß-öø-ÿ0-9²³¹¼-¾\t-\r \x85\xa0]+")
+WIDE = re.compile("[^\0-\xff]")
+SPACES = re.compile("[\t-\r ]+")
+#: Stands between pieces that are encoded as one text.
+BETWEEN = "\x01"
+
+
+def _pieces(text: str) -> list[str]:
+    if not WIDE.search(text):
+        return PIECES.findall(text.lower())
+    return [p for word in SPACES.split(text) for p in ([word] if WIDE.search(word) else PIECES.findall(word.lower()))]
+
+
 class WordTokenizer:
-    """Encodes texts with a ``tokenizers`` file that never joins words across white space.
+    """Encodes texts with a lower-casing ``tokenizers`` file that never joins words across white space.
 
-    Each distinct word is encoded once and kept as the bytes of its ids, up to ``limit``
-    words. Broadcast as its settings: every Python worker builds its own and keeps it
-    from task to task.
+    Latin-1 words are cut into the tokenizer's own pieces: runs of letters, digits and
+    punctuation, in lower case. Other words are pieces as they stand. The ids of up to
+    ``limit`` pieces are remembered, so only new ones reach the library, many at a time.
+    Broadcast as its settings: every Python worker builds its own and keeps it from task
+    to task.
     """
 
     def __init__(self, definition: str, limit: int = 1_000_000):
@@ -31,19 +48,31 @@ class WordTokenizer:
         self.settings, self.limit, self.known = (definition, limit), limit, {}
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.between, = self.tokenizer.encode(BETWEEN, add_special_tokens=False).ids
 
     def __reduce__(self):
         return WordTokenizer, self.settings
 
+    def _learn(self, pieces: list[str]) -> None:
+        """Remember the ids of new pieces, encoded a thousand at a time."""
+        single = [p for p in pieces if BETWEEN in p]
+        found = self.tokenizer.encode_batch_fast(single, add_special_tokens=False)
+        self.known.update((p, array("i", f.ids).tobytes()) for p, f in zip(single, found))
+        rest = [p for p in pieces if BETWEEN not in p] if single else pieces
+        for own in (rest[i:i + 1000] for i in range(0, len(rest), 1000)):
+            found, = self.tokenizer.encode_batch_fast([f" {BETWEEN} ".join(own)], add_special_tokens=False)
+            ids = np.array(found.ids, np.int32)
+            ends = np.append(np.flatnonzero(ids == self.between), len(ids)) * 4
+            cuts = map(slice, [0, *(ends[:-1] + 4).tolist()], ends.tolist())
+            self.known.update(zip(own, map(ids.tobytes().__getitem__, cuts), strict=True))
+
     def __call__(self, texts: list[bytes]) -> list[np.ndarray]:
         """The ids of each UTF-8 text, without special tokens."""
         if len(self.known) > self.limit:
             self.known = {}
-        words = [t.split() for t in texts]
-        new = list(set(chain.from_iterable(words)).difference(self.known))
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.known.update((w, array("i", f.ids).tobytes()) for w, f in zip(new, found))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, ws)), np.int32) for ws in words]
+        cut = [_pieces(t.decode()) for t in texts]
+        self._learn(list(set(chain.from_iterable(cut)).difference(self.known)))
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), np.int32) for pieces in cut]
 
 
 def write_archive(spark: SparkSession, documents: DataFrame, tokenizer_file: str, path: str, end_id: int = 1,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,13 @@ from pyspark.sql import functions as F
 
 from citypulse.llm.archive import read_archive, write_archive
 from citypulse.llm.byte_bpe import decoder, encode_documents, read_ranks
+from citypulse.llm.centroids import cluster_vectors
 from citypulse.llm.class_model import learn_classes, score_texts
 from citypulse.llm.decontaminate import find_contamination
+from citypulse.llm.infill import cut_infill, restore_infill
 from citypulse.llm.language import identify_languages, learn_languages
 from citypulse.llm.nearest import nearest_vectors
+from citypulse.llm.packing import pack_pieces, token_pieces
 from citypulse.llm.perspective import rotate_perspectives
 from citypulse.llm.quality import score_quality, train_quality
 from citypulse.llm.repeats import remove_repeats
@@ -102,3 +106,33 @@ def token_archive(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
                   tokenizer_file("word_bpe_49k.json", tokenizer_dir), path)
     return read_archive(spark, path).select(
         "doc_id", "start", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Place of every document, or piece of a long one, in sequences of at most 4096 tokens."""
+    pieces = token_pieces(spark, read_table(spark, data_dir, "documents"),
+                          tokenizer_file("word_bpe_49k.json", tokenizer_dir))
+    return pack_pieces(spark, pieces.select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))).select(
+        "doc_id", "piece", "start", F.col("length").cast("long").alias("length"), "ids_crc32", "sequence_id",
+        F.col("offset").cast("long").alias("offset"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every embedding, its squared distance to the centroid, and how far all vectors lie from theirs."""
+    found, centroids = cluster_vectors(spark, read_table(spark, data_dir, "embeddings"))
+    inertia = {r["cluster"]: r["inertia"] for r in
+               found.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids.tolist()]
+    clusters = spark.createDataFrame(  # one row for each centroid
+        [(i, inertia[i], sum(inertia.values()), digests[i]) for i in inertia],
+        "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def infill_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, with digests of the example and of the text rebuilt from it."""
+    return cut_infill(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restore_infill(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
