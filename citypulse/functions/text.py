@@ -30,7 +30,8 @@ def ascii_fold(c: str | Column) -> Column:
     """NFKD-decompose and keep only the ASCII characters.
 
     Characters with a fold of one letter are translated in one pass. The few that
-    expand, such as ligatures, are looked up one by one, in texts that have any.
+    expand, such as ligatures, are looked up one by one, in texts that have any. Texts that
+    are ASCII already, which most are, pass one short test.
     """
     x = col_of(c)
     single = {k: v for k, v in _folds().items() if len(v) == 1}
@@ -39,8 +40,8 @@ def ascii_fold(c: str | Column) -> Column:
                          F.lit("\u0001"), F.lit("\u0002"))
     expanded = F.array_join(F.transform(F.split(x, ""), lambda ch: F.coalesce(F.try_element_at(table, ch), ch)), "")
     x = F.when(x.rlike("[" + "".join(longer) + "]"), expanded).otherwise(x)
-    folded = F.translate(x, "".join(single), "".join(single.values()))
-    return F.when(x.rlike(r"[^\x00-\x7F]"), F.regexp_replace(folded, r"[^\x00-\x7F]", "")).otherwise(x)
+    folded = F.regexp_replace(F.translate(x, "".join(single), "".join(single.values())), r"[^\x00-\x7F]", "")
+    return F.when(col_of(c).rlike(r"[^\x00-\x7F]"), folded).otherwise(col_of(c))
 
 
 def squeeze_spaces(c: str | Column) -> Column:

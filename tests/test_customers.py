@@ -85,13 +85,16 @@ def test_tree_beats_majority(spark, small_dir):
 def test_tuning_compares_and_delivers_whole_forests(spark, monkeypatch):
     rows = [(i, "F" if i % 2 else "M", "single", 20.0 + i, 0, "IT", "postgrad", 100.0 * i, 50.0 * i, 10.0 * i,
              "A" if i % 3 else "B", None, 1.0) for i in range(60)]
-    estimator, grown = models.random_forest_estimator, []
-
-    def record(trees=500, *args, **kwargs):
-        grown.append(trees)
-        return estimator(2, *args, **kwargs)
-
-    monkeypatch.setattr(models, "random_forest_estimator", record)
-    found = models.tune_random_forest(_customers(spark, rows), candidates=("1", "2"), folds=2, repeats=1)
-    assert found.where("chosen").count() == 1
-    assert grown == [500, 500]
+    plain, grown = models.grow, []
+
+    def record(rows, forests, classes):
+        grown.append([(f.tried, f.repeat, f.fold, f.trees) for f in forests])
+        for forest in forests:
+            forest.__init__(forest.tried, forest.repeat, forest.fold, trees=2)
+        return plain(rows, forests, classes)
+
+    monkeypatch.setattr(models, "grow", record)
+    found = models.tune_random_forest(_customers(spark, rows), candidates=(1, 2), folds=2, repeats=2).collect()
+    best, = (r for r in found if r["chosen"])
+    assert best["cv_accuracy"] == max(r["cv_accuracy"] for r in found) and best["test_accuracy"] is not None
+    assert grown == [[(c, r, f, 500) for c in (1, 2) for r in (0, 1) for f in (0, 1)], [(best["features_per_split"], 0, -1, 500)]]
