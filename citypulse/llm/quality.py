@@ -86,7 +86,8 @@ def train_quality(labelled: DataFrame, sample_documents: int = 6000, sample_char
 
     FTRL updates are sequential, so one task fits the model on a bounded sample:
     about ``sample_documents`` labelled documents chosen by a hash of doc_id,
-    in that order, as far as ``sample_chars`` characters go. Rows with a null
+    in that order, without those that would take the sample beyond ``sample_chars``
+    characters in all. Rows with a null
     label are left out and a null text is empty. Without rows, all weights are zero.
     """
     rows = labelled.filter(F.col("label").isNotNull()).select(
@@ -99,8 +100,8 @@ def train_quality(labelled: DataFrame, sample_documents: int = 6000, sample_char
         texts, labels, size = [], [], 0
         for frame in frames:
             for text, label in zip(frame["text"], frame["label"]):
-                size += len(text)
-                if size <= sample_chars:
+                if size + len(text) <= sample_chars:
+                    size += len(text)
                     texts.append(text)
                     labels.append(label)
         weights = _fit(texts, np.array(labels), bits, epochs, alpha, beta, l1, l2)

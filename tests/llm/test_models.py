@@ -61,6 +61,9 @@ def test_quality_is_learned(spark, make_documents, odd_texts):
     found = sorted(score_quality(spark, make_documents(["word1 new.", "other !! !!", *odd_texts]), weights).collect())
     assert found[0]["score"] < 0.4 < 0.6 < found[1]["score"]
     assert len(found) == len(odd_texts) + 2 and all(0 <= r["score"] <= 1 for r in found)
+    huge = [(900 + i, "word " * 5000, 1) for i in range(40)]  # too long for the sample, wherever they come in its order
+    same = train_quality(spark.createDataFrame([*rows, *huge], "doc_id long, text string, label int"), sample_chars=20_000)
+    assert (same == train_quality(spark.createDataFrame(rows, "doc_id long, text string, label int"), sample_chars=20_000)).all()
     empty = train_quality(spark.createDataFrame([], "doc_id long, text string, label int"))
     assert {r["score"] for r in score_quality(spark, make_documents(["a"]), empty).collect()} == {0.5}
 
