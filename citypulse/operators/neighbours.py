@@ -1,25 +1,27 @@
-"""Exact k-nearest neighbours by Euclidean distance, computed in tiles.
-
-Both sides are split into hash blocks; each (query block, candidate block)
-tile is one co-group whose distance matrix is computed with NumPy and cut
-to the k best candidates per query row inside the tile. A final per-query
-ranking keeps the overall k best. Work is queries x candidates, as exact
-k-NN requires, but no pair is ever materialised as a row, and tiles spread
-over the cluster; with ``group_col`` only rows of the same group are paired.
+"""Exact k-nearest neighbours by Euclidean distance, skipping parts that are too far away.
+
+Candidates are grouped around pivots, so that the triangle inequality bounds how near
+any of a group can be to a query. Each query first searches the group of its nearest
+pivot. The k-th distance found there rules out most other groups; it then searches the
+rest. A small table is one group, searched once. Groups are cut into blocks of bounded size, each compared with its visitors by
+NumPy, so no pair is ever a row and a crowded group is shared out.
 """
 
 from __future__ import annotations
 
 import math
+import os
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK_ROWS = 4096
-
+from citypulse.session import work_dir
 
+BLOCK_ROWS = 4096
+GROUP_BLOCKS = 5
+MOST_PIVOTS = 4096
 CHUNK_ROWS = 256
 
 
@@ -35,10 +37,8 @@ def _best_in_tile(k: int, exclude_self: bool):
                               "dist": pd.Series([], dtype="float64")})
         if left.empty or right.empty:
             return empty
-        q = np.stack(left["qx"].to_numpy()).astype("float64")
-        c = np.stack(right["cx"].to_numpy()).astype("float64")
-        qid = left["qid"].to_numpy().astype("int64")
-        cid = right["cid"].to_numpy().astype("int64")
+        q, c = np.stack(left["qx"]).astype(float), np.stack(right["cx"]).astype(float)
+        qid, cid = left["qid"].to_numpy(), right["cid"].to_numpy()
         kk = min(k, len(cid))
         parts = []
         for lo in range(0, len(qid), CHUNK_ROWS):
@@ -57,26 +57,107 @@ def _best_in_tile(k: int, exclude_self: bool):
     return run
 
 
+def to_pivots(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """Distances from each point to each pivot."""
+    return np.sqrt(((points[:, None, :] - pivots[None, :, :]) ** 2).sum(axis=2))
+
+
+def within_reach(away: np.ndarray, reach: np.ndarray, nearest: np.ndarray, farthest: np.ndarray) -> np.ndarray:
+    """Which groups can hold a candidate within ``reach`` of each query.
+
+    ``away`` has the distances from queries to pivots, ``nearest`` and ``farthest`` those from
+    each pivot to the candidates of its group. A small margin covers rounding.
+    """
+    least = np.maximum(away - farthest, nearest - away)
+    return least <= (reach * (1 + 1e-9) + 1e-9 * away.max(axis=1, initial=0))[:, None]
+
+
 def k_nearest(queries: DataFrame, candidates: DataFrame, k: int, *, group_col: str | None = None,
               exclude_self: bool = False, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """(qid, cid, dist, nn_rank) for the k nearest candidates of every query.
 
     ``queries`` has columns ``qid`` and ``qx`` (array<double>), ``candidates``
-    has ``cid`` and ``cx``; both carry ``group_col`` when given. Ties in
-    distance go to the smaller candidate id.
+    has ``cid`` and ``cx``; both carry ``group_col`` when given, a column with few
+    values within which neighbours are sought. Ties in distance go to the smaller
+    candidate id. Points with a missing component take no part.
     """
-    nq, nc = queries.count(), candidates.count()
-    bq, bc = max(1, math.ceil(nq / block_rows)), max(1, math.ceil(nc / block_rows))
-    # Fresh aliases on both sides keep a self-derived pair of inputs unambiguous.
-    gq = [F.col(group_col).alias("_g")] if group_col else []
-    q = queries.select(*gq, "qid", "qx", F.pmod(F.xxhash64("qid"), F.lit(bq)).alias("_qb"))
-    c = candidates.select(*gq, "cid", "cx", F.pmod(F.xxhash64("cid"), F.lit(bc)).alias("_cb"))
-    g = ["_g"] if group_col else []
-    left = q.select(*g, "qid", "qx", "_qb", F.explode(F.sequence(F.lit(0), F.lit(bc - 1))).alias("_cb"))
-    right = c.select(*g, "cid", "cx", "_cb", F.explode(F.sequence(F.lit(0), F.lit(bq - 1))).alias("_qb"))
-    keys = [*g, "_qb", "_cb"]
-    tiles = (left.groupBy(*keys).cogroup(right.groupBy(*keys))
-             .applyInPandas(_best_in_tile(k, exclude_self), "qid long, cid long, dist double"))
-    w = Window.partitionBy("qid").orderBy("dist", "cid")
-    ranked = tiles.withColumn("nn_rank", F.row_number().over(w))
-    return ranked.where(F.col("nn_rank") <= k)
+    spark, path = queries.sparkSession, work_dir(queries.sparkSession, "neighbours")
+    group = F.coalesce(F.col(group_col).cast("string"), F.lit("")) if group_col else F.lit("")
+
+    def whole(x):
+        return F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v))
+
+    def written(rows: DataFrame, name: str) -> DataFrame:
+        """Each side is read several times, so it is worked out once."""
+        rows.write.parquet(os.path.join(path, name))
+        return spark.read.parquet(os.path.join(path, name))
+
+    asked = written(queries.where(whole("qx")).select(
+        group.alias("g"), F.col("qid").cast("long").alias("qid"), "qx"), "queries")
+    held = written(candidates.where(whole("cx")).select(
+        group.alias("g"), F.col("cid").cast("long").alias("cid"), "cx"), "points")
+    size, turns = held.count(), max(1, math.ceil(asked.count() / block_rows))
+    first = held.orderBy(F.xxhash64("cid"), "cid").limit(min(MOST_PIVOTS, size // (GROUP_BLOCKS * block_rows) + 1)).select("cx").collect()
+    pivots = np.array([r["cx"] for r in first], float)
+
+    def assign(frames):
+        for frame in frames:
+            for lo in range(0, len(frame), CHUNK_ROWS):
+                part = frame.iloc[lo:lo + CHUNK_ROWS]
+                away = to_pivots(np.stack(part["cx"]).astype(float), pivots)
+                yield part.assign(part=away.argmin(axis=1), away=away.min(axis=1))
+
+    held = written(held.mapInPandas(assign, "g string, cid long, cx array<double>, part int, away double"), "candidates")
+    sizes = held.groupBy("g", "part").agg(F.count("*").alias("n"), F.min("away").alias("nearest"),
+                                          F.max("away").alias("farthest")).orderBy("g", "part").toPandas()
+    sizes["blocks"] = -(-sizes["n"] // block_rows)
+    groups = {g: s.reset_index(drop=True) for g, s in sizes.groupby("g")}
+
+    def visits(home: bool):
+        """Rows of (query, part, block): the nearest group that has candidates, or all others within reach."""
+        def run(frames):
+            for frame in frames:
+                for g, own in frame.groupby("g"):
+                    if g not in groups:
+                        continue
+                    parts = groups[g]
+                    for lo in range(0, len(own), CHUNK_ROWS):
+                        some = own.iloc[lo:lo + CHUNK_ROWS]
+                        away = to_pivots(np.stack(some["qx"]).astype(float), pivots[parts["part"]])
+                        chosen = np.arange(len(parts)) == away.argmin(axis=1)[:, None]
+                        if not home:
+                            chosen = ~chosen & within_reach(away, some["reach"].to_numpy(float), parts["nearest"].to_numpy(),
+                                                            parts["farthest"].to_numpy())
+                        row, part = np.nonzero(chosen)
+                        yield some.iloc[row][["g", "qid", "qx"]].assign(
+                            part=parts["part"].to_numpy()[part], blocks=parts["blocks"].to_numpy()[part])
+        return run
+
+    spread = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+    blocks = spark.createDataFrame(sizes[["g", "part", "blocks"]]) if len(sizes) else None
+
+    def search(rows: DataFrame, home: bool) -> DataFrame:
+        left = rows.mapInPandas(visits(home), "g string, qid long, qx array<double>, part int, blocks int").select(
+            "*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
+            F.pmod(F.xxhash64("qid"), F.lit(turns)).cast("int").alias("turn"))
+        right = held.join(F.broadcast(blocks), ["g", "part"]).select(
+            "g", "cid", "cx", "part", F.pmod(F.xxhash64("cid"), "blocks").cast("int").alias("block"),
+            F.explode(F.sequence(F.lit(0), F.lit(turns - 1))).alias("turn"))
+        keys = ["g", "part", "block", "turn"]
+        # Fixed numbers of partitions: tiles are small to move but long to compare, so they must not be joined into one task.
+        left, right = (side.repartition(spread, *keys) for side in (left, right))
+        return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(
+            _best_in_tile(k, exclude_self), "qid long, cid long, dist double")
+
+    def best(found: DataFrame) -> DataFrame:
+        order = Window.partitionBy("qid").orderBy("dist", "cid")
+        return found.withColumn("nn_rank", F.row_number().over(order)).where(F.col("nn_rank") <= k)
+
+    if not len(sizes):
+        return spark.createDataFrame([], "qid long, cid long, dist double, nn_rank int")
+    if len(pivots) == 1:
+        return best(search(asked, home=True))
+    near = written(best(search(asked, home=True)), "home")
+    reach = near.where(F.col("nn_rank") == k).select("qid", F.col("dist").alias("reach"))
+    rest = asked.join(reach, "qid", "left").withColumn("reach", F.coalesce("reach", F.lit(float("inf"))))
+    return best(near.drop("nn_rank").unionByName(search(rest, home=False)))

@@ -305,3 +305,23 @@ def archived_polls(lines: DataFrame) -> DataFrame:
 def misshapen_lines(lines: DataFrame) -> DataFrame:
     """Quarantine: lines with too few or too many fields."""
     return archived_fields(lines).where(F.size("fields") != len(ARCHIVE_FIELDS))
+
+
+def timetable_periods(lines: DataFrame) -> DataFrame:
+    """When each service's timetable changed: one row for each period with the same minimum frequencies.
+
+    ``lines`` are listed timetable lines. Of several for one poll, service and direction, the
+    last landed counts. A period lasts until the next begins, even if answers leave the
+    service out meanwhile; the last one is open.
+    """
+    bands, key = ["am_peak", "am_offpeak", "pm_peak", "pm_offpeak"], ["service_no", "direction"]
+    least = [F.regexp_extract(b, r"^(\d+)-\d+$", 1).try_cast("int").alias(f"{b}_min") for b in bands]
+    polls = (lines.where("polled_at IS NOT NULL AND service_no IS NOT NULL AND direction IS NOT NULL")
+             .groupBy(*key, "polled_at").agg(F.max_by(F.struct(*least), F.struct("response_id", "position")).alias("least")))
+    in_time = Window.partitionBy(*key).orderBy("polled_at")
+    changed = ~F.lag("least").over(in_time).eqNullSafe(F.col("least"))
+    periods = (polls.withColumn("changed", changed.cast("int")).withColumn("period", F.sum("changed").over(in_time))
+               .groupBy(*key, "period").agg(F.min("polled_at").alias("valid_from"), F.first("least").alias("least"),
+                                            F.count("*").alias("polls")))
+    following = F.lead("valid_from").over(Window.partitionBy(*key).orderBy("valid_from"))
+    return periods.select(*key, "valid_from", following.alias("valid_to"), "least.*", "polls")

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citypulse.plans import transit
 from citypulse.session import work_dir
-from citypulse.sources.feeds import announced_buses, unreadable_arrivals
+from citypulse.sources.feeds import (SCHEDULE_FIELDS, SPEED_FIELDS, announced_buses, listed_items,
+                                     unreadable_arrivals, unreadable_lists)
 from citypulse.sources.sinks import append_table, overwrite_table
 from citypulse.sources.tables import read_table, scan_text
 
@@ -80,3 +81,28 @@ def load_poll_archive(spark: SparkSession, archive: str, root: str | None = None
     overwrite_table(transit.misshapen_lines(lines),
                     os.path.join(root or work_dir(spark, "poll_archive"), "quarantine"))
     return transit.archived_polls(lines)
+
+
+def _load_lists(spark: SparkSession, data_dir: str, name: str, fields: list, table: str, root: str | None) -> DataFrame:
+    """Append the items of landed list answers to ``table`` below ``root``, and unreadable answers to its quarantine."""
+    responses, root = read_table(spark, data_dir, name), root or work_dir(spark, name)
+    append_table(unreadable_lists(responses), os.path.join(root, "quarantine"))
+    batch = os.path.join(work_dir(spark, f"{table}_batch"), table)
+    overwrite_table(listed_items(responses, fields), batch)
+    append_table(spark.read.parquet(batch), os.path.join(root, table))
+    return spark.read.parquet(batch)
+
+
+def load_schedule_responses(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Timetable lines of the landed service lists: one for each service and direction of an answer."""
+    return _load_lists(spark, data_dir, "schedule_responses", SCHEDULE_FIELDS, "schedule", root)
+
+
+def load_speed_responses(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Speed readings of the landed road-speed answers: one for each road link of an answer."""
+    return _load_lists(spark, data_dir, "speed_responses", SPEED_FIELDS, "road_speeds", root)
+
+
+def schedule_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods of unchanged frequencies of every bus service and direction."""
+    return transit.timetable_periods(listed_items(read_table(spark, data_dir, "schedule_responses"), SCHEDULE_FIELDS))

@@ -1,9 +1,8 @@
-"""Parsers for landed API responses: bus arrivals, service schedules and
-snapshot lists.
+"""Parsers for landed API responses: bus arrivals, service lists and road speeds.
 
-Responses arrive as rows ``(polled_at, body)`` where ``body`` is the JSON
-text returned by the feed. Parsing uses declared schemas with ``from_json``
-and generators, so malformed bodies become null structs instead of failures.
+Responses arrive as rows ``(response_id, polled_at, body)`` where ``body`` is the JSON
+text returned by the feed. Bodies that are cut off or hold an error message are told
+apart from whole ones, never a failure.
 """
 
 from __future__ import annotations
@@ -29,19 +28,15 @@ SERVICE = T.StructType([T.StructField("ServiceNo", T.StringType()),
 ARRIVAL_RESPONSE = T.StructType([T.StructField("BusStopID", T.StringType()),
                                  T.StructField("Services", T.ArrayType(SERVICE))])
 
-SCHEDULE_ITEM = T.StructType([T.StructField(n, T.StringType()) for n in (
-    "ServiceNo", "Operator", "Direction", "Category", "OriginCode", "DestinationCode",
-    "AM_Peak_Freq", "AM_Offpeak_Freq", "PM_Peak_Freq", "PM_Offpeak_Freq", "LoopDesc")])
-SCHEDULE_COLUMNS = [("ServiceNo", "service_no"), ("Operator", "operator"), ("Direction", "direction"),
-                    ("Category", "category"), ("OriginCode", "origin_code"),
-                    ("DestinationCode", "destination_code"), ("AM_Peak_Freq", "am_peak"),
-                    ("AM_Offpeak_Freq", "am_offpeak"), ("PM_Peak_Freq", "pm_peak"),
-                    ("PM_Offpeak_Freq", "pm_offpeak"), ("LoopDesc", "loop_desc")]
-
-
-def value_list(element: T.StructType) -> T.StructType:
-    """Schema of a response whose records sit in a top-level ``value`` array."""
-    return T.StructType([T.StructField("value", T.ArrayType(element))])
+#: Fields of the elements of a list answer, with the column and type that each becomes.
+SCHEDULE_FIELDS = [("ServiceNo", "service_no", "string"), ("Operator", "operator", "string"), ("Direction", "direction", "int"),
+                   ("Category", "category", "string"), ("OriginCode", "origin_code", "string"),
+                   ("DestinationCode", "destination_code", "string"), ("AM_Peak_Freq", "am_peak", "string"),
+                   ("AM_Offpeak_Freq", "am_offpeak", "string"), ("PM_Peak_Freq", "pm_peak", "string"),
+                   ("PM_Offpeak_Freq", "pm_offpeak", "string"), ("LoopDesc", "loop_desc", "string")]
+SPEED_FIELDS = [("LinkID", "link_id", "bigint"), ("Location", "location", "string"), ("MaximumSpeed", "max_speed", "string"),
+                ("MinimumSpeed", "min_speed", "int"), ("RoadCategory", "road_category", "string"),
+                ("RoadName", "road_name", "string"), ("SpeedBand", "speed_band", "int")]
 
 
 def _services(body: str):
@@ -76,18 +71,30 @@ def announced_buses(responses: DataFrame) -> DataFrame:
         F.col("bus.Longitude").try_cast("double").alias("lon"), F.col("bus.Load").alias("load")).where("eta IS NOT NULL")
 
 
-def flatten_schedule(responses: DataFrame, services: list[str] | None = None) -> DataFrame:
-    """Service-list responses to one row per listed line, optionally for chosen services only."""
-    parsed = responses.select("polled_at", F.from_json("body", value_list(SCHEDULE_ITEM)).alias("r"))
-    items = parsed.select("polled_at", F.explode("r.value").alias("v"))
-    out = items.select("polled_at", *[
-        (F.col(f"v.{src}").try_cast("int") if dst == "direction" else F.col(f"v.{src}")).alias(dst)
-        for src, dst in SCHEDULE_COLUMNS])
-    return out.where(F.col("service_no").isin(services)) if services else out
+def _values(body: str):
+    """The list of a whole list answer; null if it is cut off or is something else."""
+    return F.try_variant_get(F.try_parse_json(body), "$.value", "array<variant>")
+
+
+def unreadable_lists(responses: DataFrame) -> DataFrame:
+    """Answers that are not one whole JSON object with a list ``value``, once each, as landed."""
+    return responses.where(_values("body").isNull()).dropDuplicates(["response_id"])
+
+
+def listed_items(responses: DataFrame, fields: list[tuple[str, str, str]]) -> DataFrame:
+    """One row for each object in the lists of list answers, with ``fields`` as typed columns.
+
+    ``position`` is the object's place in its list, from 0. Whole numbers may land as numbers
+    or as text; anything else in their place is null, as is a missing field. Each response_id
+    counts once.
+    """
+    items = responses.dropDuplicates(["response_id"]).select(
+        "response_id", F.col("polled_at").try_cast("timestamp_ntz").alias("polled_at"),
+        F.posexplode(_values("body")).alias("position", "item"))
 
+    def typed(name: str, kind: str):
+        text = F.try_variant_get("item", f"$.{name}", "string")
+        return text if kind == "string" else F.when(text.rlike(r"^\s*[+-]?\d+\s*$"), text.try_cast(kind))
 
-def explode_snapshots(responses: DataFrame, element: T.StructType) -> DataFrame:
-    """One row per element of each response's ``value`` array, with its position and poll time."""
-    parsed = responses.select("polled_at", F.from_json("body", value_list(element)).alias("r"))
-    rows = parsed.select("polled_at", F.posexplode("r.value").alias("position", "e"))
-    return rows.select("polled_at", F.col("position").cast("int"), "e.*")
+    return items.where(F.schema_of_variant("item").startswith("OBJECT")).select(
+        "response_id", "position", "polled_at", *[typed(name, kind).alias(column) for name, column, kind in fields])
