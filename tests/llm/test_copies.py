@@ -5,7 +5,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from citypulse.llm.components import connected_components
-from citypulse.llm.decontaminate import align, find_contamination
+from citypulse.llm.decontaminate import align, find_contamination, plain_words
 from citypulse.llm.repeats import remove_repeats
 from citypulse.llm.simhash import near_fingerprints, simhash_groups
 
@@ -95,3 +95,32 @@ def test_contamination_finds_edited_copies_only(spark, make_documents):
         assert [r["first_word"] for r in sorted(found)][0] == 90
     assert find_contamination(spark, make_documents(texts), items.limit(0)).count() == 0
     assert find_contamination(spark, make_documents([]), items).count() == 0
+
+
+def test_contamination_finds_copied_parts_of_long_items(spark, make_documents):
+    item = [f"w{i}" for i in range(200)]
+    clean = " ".join(f"c{i}" for i in range(90))
+    texts = [f"{clean} - {' '.join(item[100:150])} {clean}", f"{clean} {' '.join(item[100:120])} {clean}", clean]
+    found = find_contamination(spark, make_documents(texts),
+                               spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")).collect()
+    assert [(r["doc_id"], r["similarity"], r["first_word"], r["n_words"]) for r in found] == [(0, 0.25, 91, 50)]
+
+
+def test_plain_words_equal_a_filter_of_every_word(odd_texts):
+    texts = [*odd_texts, "Don't_stop \x1c \x0b NOW\u00a0or ΟΔΟΣ, ΟΔΟΣ İzmir -- ² ½ e\u0301"]
+    for text in texts:
+        raw = (text or "").encode()
+        kept = ["".join(filter(str.isalnum, w.decode().lower())).encode() for w in raw.split()]
+        assert plain_words(raw) == [w for w in kept if w]
+
+
+def test_alignment_equals_the_full_table():
+    rng = np.random.default_rng(4)
+    for _ in range(200):
+        passage, item = rng.integers(0, 4, rng.integers(1, 25)), rng.integers(0, 4, rng.integers(1, 12))
+        table = np.zeros((len(item) + 1, len(passage) + 1), int)
+        for i, word in enumerate(item):
+            for j, other in enumerate(passage):
+                table[i + 1, j + 1] = max(0, table[i, j] + (2 if word == other else -1),
+                                          table[i, j + 1] - 1, table[i + 1, j] - 1)
+        assert align(passage, item)[0] == table.max()
