@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citypulse.operators.relational import top_n_per_group
-from citypulse.plans import tagging, text_models
+from citypulse.plans import tagging, text_models, title_models
 from citypulse.plans import text_mining as tm
 from citypulse.session import work_dir
 from citypulse.sources.sinks import overwrite_table, write_delimited
@@ -170,7 +170,25 @@ def lsa_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cause for every report (learned from titles where unlabelled), exported as a delimited file."""
     reports = _reports(spark, data_dir)
-    labelled, _ = text_models.classify_reports(reports, tm.extract_labels(reports), tm.taxonomy(spark))
+    labelled = title_models.classify_reports(reports, tm.extract_labels(reports), tm.taxonomy(spark))
     path = os.path.join(work_dir(spark, "classified_reports"), "csv")
     write_delimited(labelled, path)
     return spark.read.schema(labelled.schema).option("header", True).csv(path)
+
+
+def check_cause_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every report's cause label from other reports, to find labels that may be wrong.
+
+    Also writes the reports whose prediction differs as a review list, and the share
+    of agreeing predictions for each cause.
+    """
+    reports = _reports(spark, data_dir)
+    out = work_dir(spark, "cause_label_check")
+    overwrite_table(title_models.check_labels(reports, tm.extract_labels(reports)), os.path.join(out, "predictions"))
+    checked = spark.read.parquet(os.path.join(out, "predictions"))
+    differs = checked.where(F.col("predicted") != F.col("cause"))
+    write_delimited(differs.join(reports.select("case_id", "title"), ["case_id"]), os.path.join(out, "review"))
+    overwrite_table(checked.groupBy("cause").agg(
+        F.count(F.lit(1)).alias("reports"),
+        F.avg((F.col("predicted") == F.col("cause")).cast("double")).alias("agreement")), os.path.join(out, "agreement"))
+    return checked
