@@ -33,3 +33,25 @@ def top_n_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     """
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
+
+
+def attach_latest(events: DataFrame, states: DataFrame, key: str, time: str, state: str) -> DataFrame:
+    """Add to each event the newest ``state`` of its ``key`` that is not later than the event; null without one.
+
+    Events and states are merged in time order within each day of a key, and the last
+    state is carried forward. What a day starts with comes from a table of one row for each key and
+    day, so an event meets one state only and no window holds more than a day of a key.
+    ``states`` has one row for each key and time.
+    """
+    empty = F.lit(None)
+    merged = events.select(F.struct("*").alias("event"), key, time,
+                           empty.cast(states.schema[state].dataType).alias(state)).unionByName(
+        states.select(key, time, state), allowMissingColumns=True).withColumn("day", F.to_date(time))
+    closing = F.max_by(state, F.when(F.col(state).isNotNull(), F.col(time)))
+    before = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    opening = merged.groupBy(key, "day").agg(closing.alias("closing")).select(
+        key, "day", F.last("closing", True).over(before).alias("opening"))
+    so_far = Window.partitionBy(key, "day").orderBy(time, F.col("event").isNotNull()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    carried = merged.withColumn(state, F.last(state, True).over(so_far)).where(F.col("event").isNotNull())
+    return carried.join(opening, [key, "day"], "left").select("event.*", F.coalesce(state, "opening").alias(state))

@@ -7,7 +7,7 @@ a grid radius join (see ``citypulse.operators.spatial``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citypulse.operators.relational import top_n_per_group
@@ -182,3 +182,23 @@ def incident_impact(speeds: DataFrame, incidents: DataFrame, metres: float = ENR
     return both.groupBy(*incident).agg(
         F.count(F.lit(1)).alias("links"), F.avg("before").alias("band_before"), F.avg("during").alias("band_during"),
         (F.avg("before") - F.avg("during")).alias("slowdown"))
+
+
+def congestion_episodes(speeds: DataFrame, incidents: DataFrame) -> DataFrame:
+    """Runs of consecutive slow readings of each arterial link, with the readings near an incident.
+
+    A run ends at the link's next reading that is not slow; a missing snapshot does not end it.
+    """
+    readings = speeds.where(F.col("road_category").isin(ARTERIAL_CATEGORIES)).select(
+        "link_id", "polled_at", "road_name", "speed_band").dropDuplicates(["link_id", "polled_at"])
+    in_time = Window.partitionBy("link_id").orderBy("polled_at")
+    slow = F.col("speed_band") <= SLOW_BAND_MAX
+    runs = readings.select("*", F.lead("polled_at").over(in_time).alias("next_at"),
+                           F.count_if(~slow).over(in_time).alias("run")).where(slow)
+    near = incident_pairs(slow_links(speeds), incidents).select(
+        "link_id", F.col("snapshot").alias("polled_at"), F.lit(1).alias("incident")).distinct()
+    return runs.join(near, ["link_id", "polled_at"], "left").groupBy("link_id", "run").agg(
+        F.min("polled_at").alias("started_at"), F.max("polled_at").alias("last_slow_at"),
+        F.max_by("next_at", "polled_at").alias("cleared_at"), F.min_by("road_name", "polled_at").alias("road_name"),
+        F.count(F.lit(1)).alias("readings"), F.min("speed_band").cast("int").alias("worst_band"),
+        F.count("incident").alias("incident_readings")).drop("run")

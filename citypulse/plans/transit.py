@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from citypulse.functions.columns import (hms_micros, micros_of_day, parse_local_time,
                                          seconds_between)
+from citypulse.operators.relational import attach_latest
 
 POLL_TIME_LEN = 26   # yyyy-MM-dd HH:mm:ss.SSSSSS
 ETA_LEN = 25         # yyyy-MM-ddTHH:mm:ss+hh:mm
@@ -280,6 +281,29 @@ def bunching_alerts(gaps: DataFrame, validity: DataFrame, factor: int = 10) -> D
         F.when(F.col("alert_bus") == 1, F.col("lon_1")).otherwise(F.col("lon_3")).alias("lon"))
 
 
+def excess_wait(headways: DataFrame, schedules: DataFrame) -> DataFrame:
+    """Mean wait of passengers who come at random, against the timetable, by service, day and band.
+
+    Uneven gaps make people wait longer than half the mean gap: more of them arrive
+    in the long ones. Each poll is held against the newest timetable line of its time.
+    """
+    bands = F.struct(*[F.max(F.struct("direction", b))[b].alias(b) for b in SCHEDULE_BANDS])
+    lines = schedules.groupBy("service_no", "polled_at").agg(bands.alias("line"))
+    polls = attach_latest(headways.withColumn("band", batch_band("polled_at")).where(F.col("band").isNotNull()),
+                          lines, "service_no", "polled_at", "line")
+    text = F.coalesce(*[F.when(F.col("band") == b, F.col(f"line.{b}")) for b in SCHEDULE_BANDS])
+    bounds = [F.regexp_extract(text, r"^(\d+)-(\d+)$", i).try_cast("double") for i in (1, 2)]
+    gaps = polls.select("service_no", F.to_date("polled_at").alias("poll_date"), "band",
+                        ((bounds[0] + bounds[1]) / 2).alias("scheduled"),
+                        F.explode(F.array("gap_12_s", "gap_23_s")).alias("gap_s")).where(
+        (F.col("gap_s") > 0) & F.col("scheduled").isNotNull()).withColumn("gap", F.col("gap_s") / 60)
+    waits = gaps.groupBy("service_no", "poll_date", "band").agg(
+        F.count(F.lit(1)).alias("headways"),
+        (F.sum(F.col("gap") * F.col("gap")) / (2 * F.sum("gap"))).alias("wait_min"),
+        (F.avg("scheduled") / 2).alias("scheduled_wait_min"))
+    return waits.withColumn("excess_min", F.col("wait_min") - F.col("scheduled_wait_min"))
+
+
 # ---------------------------------------------------------------- archived text records
 
 #: Fields of an archived poll, in their order on the line.

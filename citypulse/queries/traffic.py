@@ -43,3 +43,9 @@ def link_gantry_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def incident_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     speeds, incidents, _ = _inputs(spark, data_dir)
     return traffic.incident_impact(speeds, incidents)
+
+
+def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each arterial road link was congested, from its first slow reading until it cleared."""
+    speeds, incidents, _ = _inputs(spark, data_dir)
+    return traffic.congestion_episodes(speeds, incidents)

@@ -45,6 +45,11 @@ def daily_service_bunching(spark: SparkSession, data_dir: str) -> DataFrame:
     return transit.daily_service_bunching(arrival_headways(spark, data_dir))
 
 
+def excess_wait(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much longer passengers wait for each service than its timetable promises, by day and band."""
+    return transit.excess_wait(arrival_headways(spark, data_dir), read_table(spark, data_dir, "bus_schedules"))
+
+
 def current_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     return transit.current_schedule(read_table(spark, data_dir, "bus_schedules"))
 
