@@ -3,13 +3,12 @@
 Candidates are grouped around pivots, so that the triangle inequality bounds how near
 any of a group can be to a query. Each query first searches the group of its nearest
 pivot. The k-th distance found there rules out most other groups; it then searches the
-rest. A small table is one group, searched once. Groups are cut into blocks of bounded size, each compared with its visitors by
-NumPy, so no pair is ever a row and a crowded group is shared out.
+rest. A small table is one group, searched once. Groups and their visitors are cut into blocks of
+bounded size, compared by NumPy, so no pair is ever a row and a crowded group is shared out.
 """
 
 from __future__ import annotations
 
-import math
 import os
 
 import numpy as np
@@ -22,15 +21,23 @@ from citypulse.session import work_dir
 BLOCK_ROWS = 4096
 GROUP_BLOCKS = 5
 MOST_PIVOTS = 4096
+VISITOR_BLOCKS = 8
 CHUNK_ROWS = 256
 
 
+def to_pivots(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """Distances from each point to each pivot: exact differences, no norm expansion."""
+    total = np.zeros((len(points), len(pivots)))
+    for x, y in zip(points.T, pivots.T):
+        apart = x[:, None] - y
+        total += np.multiply(apart, apart, out=apart)
+    return np.sqrt(total, out=total)
+
+
 def _best_in_tile(k: int, exclude_self: bool):
-    """Tile reducer: for each query row, candidates within its k-th smallest distance.
+    """Tile reducer: for each query row, its k nearest candidates within ``reach``.
 
-    Distances are exact differences (no norm expansion), computed for chunks
-    of query rows to bound memory. At most k candidates are kept for a query,
-    ties to the smaller id.
+    Distances are computed for chunks of query rows to bound memory. Ties go to the smaller id.
     """
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         empty = pd.DataFrame({"qid": pd.Series([], dtype="int64"), "cid": pd.Series([], dtype="int64"),
@@ -38,16 +45,18 @@ def _best_in_tile(k: int, exclude_self: bool):
         if left.empty or right.empty:
             return empty
         q, c = np.stack(left["qx"]).astype(float), np.stack(right["cx"]).astype(float)
-        qid, cid = left["qid"].to_numpy(), right["cid"].to_numpy()
+        qid, cid, reach = left["qid"].to_numpy(), right["cid"].to_numpy(), left["reach"].to_numpy(float)
         kk = min(k, len(cid))
         parts = []
         for lo in range(0, len(qid), CHUNK_ROWS):
             hi = min(lo + CHUNK_ROWS, len(qid))
-            d = np.sqrt(((q[lo:hi, None, :] - c[None, :, :]) ** 2).sum(axis=2))
+            d = to_pivots(q[lo:hi], c)
             if exclude_self:
                 d[qid[lo:hi, None] == cid[None, :]] = np.inf
-            kth = np.partition(d, kk - 1, axis=1)[:, kk - 1]
-            rows, cols = np.nonzero((d <= kth[:, None]) & np.isfinite(d))
+            most = reach[lo:hi]
+            if np.isinf(most).any():
+                most = np.minimum(most, np.partition(d, kk - 1, axis=1)[:, kk - 1])
+            rows, cols = np.nonzero((d <= most[:, None]) & np.isfinite(d))
             order = np.lexsort((cid[cols], d[rows, cols], rows))
             rows, cols = rows[order], cols[order]
             first = np.arange(len(rows)) - np.searchsorted(rows, rows) < k
@@ -57,11 +66,6 @@ def _best_in_tile(k: int, exclude_self: bool):
     return run
 
 
-def to_pivots(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    """Distances from each point to each pivot."""
-    return np.sqrt(((points[:, None, :] - pivots[None, :, :]) ** 2).sum(axis=2))
-
-
 def within_reach(away: np.ndarray, reach: np.ndarray, nearest: np.ndarray, farthest: np.ndarray) -> np.ndarray:
     """Which groups can hold a candidate within ``reach`` of each query.
 
@@ -72,6 +76,17 @@ def within_reach(away: np.ndarray, reach: np.ndarray, nearest: np.ndarray, farth
     return least <= (reach * (1 + 1e-9) + 1e-9 * away.max(axis=1, initial=0))[:, None]
 
 
+def across(away: np.ndarray, reach: np.ndarray, between: np.ndarray) -> np.ndarray:
+    """Which groups lie within ``reach`` across the border to the group of the nearest pivot.
+
+    All points of a group are nearer to its pivot than to any other. ``between`` has the distances
+    from the nearest pivot of each query to all pivots.
+    """
+    least = (away ** 2 - away.min(axis=1, keepdims=True) ** 2) / np.maximum(2 * between, 1e-300)
+    margin = 1e-9 * away.max(axis=1, initial=0)[:, None] * (1 + away / np.maximum(between, 1e-300))
+    return least <= reach[:, None] * (1 + 1e-9) + margin
+
+
 def k_nearest(queries: DataFrame, candidates: DataFrame, k: int, *, group_col: str | None = None,
               exclude_self: bool = False, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """(qid, cid, dist, nn_rank) for the k nearest candidates of every query.
@@ -94,10 +109,14 @@ def k_nearest(queries: DataFrame, candidates: DataFrame, k: int, *, group_col: s
 
     asked = written(queries.where(whole("qx")).select(
         group.alias("g"), F.col("qid").cast("long").alias("qid"), "qx"), "queries")
+    # Of equal points only those with the smallest ids can be among the k nearest.
+    equal = F.row_number().over(Window.partitionBy("g", "cx").orderBy("cid"))
     held = written(candidates.where(whole("cx")).select(
-        group.alias("g"), F.col("cid").cast("long").alias("cid"), "cx"), "points")
-    size, turns = held.count(), max(1, math.ceil(asked.count() / block_rows))
-    first = held.orderBy(F.xxhash64("cid"), "cid").limit(min(MOST_PIVOTS, size // (GROUP_BLOCKS * block_rows) + 1)).select("cx").collect()
+        group.alias("g"), F.col("cid").cast("long").alias("cid"), "cx").withColumn("equal", equal).where(
+        F.col("equal") <= k + exclude_self).drop("equal"), "points")
+    size = held.count()
+    wanted = min(MOST_PIVOTS, 2 * size // block_rows) if size > GROUP_BLOCKS * block_rows else 1
+    first = held.orderBy(F.xxhash64("cid"), "cid").limit(wanted).select("cx").collect()
     pivots = np.array([r["cx"] for r in first], float)
 
     def assign(frames):
@@ -124,25 +143,30 @@ def k_nearest(queries: DataFrame, candidates: DataFrame, k: int, *, group_col: s
                     for lo in range(0, len(own), CHUNK_ROWS):
                         some = own.iloc[lo:lo + CHUNK_ROWS]
                         away = to_pivots(np.stack(some["qx"]).astype(float), pivots[parts["part"]])
-                        chosen = np.arange(len(parts)) == away.argmin(axis=1)[:, None]
+                        nearest = away.argmin(axis=1)
+                        chosen = np.arange(len(parts)) == nearest[:, None]
                         if not home:
                             chosen = ~chosen & within_reach(away, some["reach"].to_numpy(float), parts["nearest"].to_numpy(),
                                                             parts["farthest"].to_numpy())
+                            chosen &= across(away, some["reach"].to_numpy(float), to_pivots(pivots[parts["part"]][nearest], pivots[parts["part"]]))
                         row, part = np.nonzero(chosen)
-                        yield some.iloc[row][["g", "qid", "qx"]].assign(
-                            part=parts["part"].to_numpy()[part], blocks=parts["blocks"].to_numpy()[part])
+                        yield some.iloc[row][["g", "qid", "qx", "reach"]].assign(part=parts["part"].to_numpy()[part])
         return run
 
     spread = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
-    blocks = spark.createDataFrame(sizes[["g", "part", "blocks"]]) if len(sizes) else None
+    blocks = spark.createDataFrame(sizes[["g", "part", "blocks"]], "g string, part int, blocks int") if len(sizes) else None
 
     def search(rows: DataFrame, home: bool) -> DataFrame:
-        left = rows.mapInPandas(visits(home), "g string, qid long, qx array<double>, part int, blocks int").select(
-            "*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
-            F.pmod(F.xxhash64("qid"), F.lit(turns)).cast("int").alias("turn"))
-        right = held.join(F.broadcast(blocks), ["g", "part"]).select(
+        visitors = written(rows.mapInPandas(visits(home), "g string, qid long, qx array<double>, reach double, part int"),
+                           "visits_home" if home else "visits")
+        turns = F.ceil(F.count("*") / F.lit(VISITOR_BLOCKS * block_rows)).cast("int").alias("turns")
+        tiles = F.broadcast(visitors.groupBy("g", "part").agg(turns).join(blocks, ["g", "part"]))
+        left = visitors.join(tiles, ["g", "part"]).select(
+            "g", "qid", "qx", "reach", "part", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
+            F.pmod(F.xxhash64("qid"), "turns").cast("int").alias("turn"))
+        right = held.join(tiles, ["g", "part"]).select(
             "g", "cid", "cx", "part", F.pmod(F.xxhash64("cid"), "blocks").cast("int").alias("block"),
-            F.explode(F.sequence(F.lit(0), F.lit(turns - 1))).alias("turn"))
+            F.explode(F.sequence(F.lit(0), F.col("turns") - 1)).alias("turn"))
         keys = ["g", "part", "block", "turn"]
         # Fixed numbers of partitions: tiles are small to move but long to compare, so they must not be joined into one task.
         left, right = (side.repartition(spread, *keys) for side in (left, right))
@@ -155,9 +179,10 @@ def k_nearest(queries: DataFrame, candidates: DataFrame, k: int, *, group_col: s
 
     if not len(sizes):
         return spark.createDataFrame([], "qid long, cid long, dist double, nn_rank int")
+    asked = asked.withColumn("reach", F.lit(float("inf")))
     if len(pivots) == 1:
         return best(search(asked, home=True))
     near = written(best(search(asked, home=True)), "home")
     reach = near.where(F.col("nn_rank") == k).select("qid", F.col("dist").alias("reach"))
-    rest = asked.join(reach, "qid", "left").withColumn("reach", F.coalesce("reach", F.lit(float("inf"))))
+    rest = asked.drop("reach").join(reach, "qid", "left").withColumn("reach", F.coalesce("reach", F.lit(float("inf"))))
     return best(near.drop("nn_rank").unionByName(search(rest, home=False)))

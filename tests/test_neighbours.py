@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from citypulse.operators.neighbours import k_nearest, to_pivots, within_reach
+from citypulse.operators.neighbours import across, k_nearest, to_pivots, within_reach
 
 
 @pytest.mark.parametrize("k,block_rows", [(3, 4096), (40, 20)])
@@ -41,3 +41,35 @@ def test_most_groups_are_out_of_reach():
 def test_no_candidates(spark):
     asked = spark.createDataFrame([(1, [0.0])], "qid long, qx array<double>")
     assert k_nearest(asked, spark.createDataFrame([], "cid long, cx array<double>"), 3).count() == 0
+
+
+def test_many_queries_do_not_multiply_the_candidates(spark, monkeypatch):
+    """Candidates are copied for blocks of their own visitors, not for blocks of all queries."""
+    from citypulse.operators import neighbours
+    rng, compared = np.random.default_rng(3), spark.sparkContext.accumulator(0)
+    plain = neighbours._best_in_tile
+
+    def counted(k, exclude_self):
+        run = plain(k, exclude_self)
+
+        def count(left, right):
+            compared.add(len(right))
+            return run(left, right)
+        return count
+
+    monkeypatch.setattr(neighbours, "_best_in_tile", counted)
+    rows = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(rng.uniform(0, 100, (3000, 2)))], "cid long, cx array<double>")
+    found = k_nearest(rows.toDF("qid", "qx"), rows, 2, exclude_self=True, block_rows=100)
+    assert found.count() == 6000
+    assert compared.value < 4 * 3000
+
+
+def test_borders_between_groups_keep_every_neighbour():
+    rng = np.random.default_rng(8)
+    points, queries = rng.uniform(0, 1000, (5000, 3)), rng.uniform(0, 1000, (200, 3))
+    pivots = points[:60]
+    part, away, distance = to_pivots(points, pivots).argmin(axis=1), to_pivots(queries, pivots), to_pivots(queries, points)
+    third = np.sort(distance, axis=1)[:, 2]
+    visited = across(away, third, to_pivots(pivots[away.argmin(axis=1)], pivots))
+    assert all(visited[q, part[distance[q] <= third[q]]].all() for q in range(200))
+    assert visited.mean() < 0.2
