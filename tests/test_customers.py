@@ -98,3 +98,19 @@ def test_tuning_compares_and_delivers_whole_forests(spark, monkeypatch):
     best, = (r for r in found if r["chosen"])
     assert best["cv_accuracy"] == max(r["cv_accuracy"] for r in found) and best["test_accuracy"] is not None
     assert grown == [[(c, r, f, 500) for c in (1, 2) for r in (0, 1) for f in (0, 1)], [(best["features_per_split"], 0, -1, 500)]]
+
+
+def test_cross_validation_grows_the_forests_of_all_folds_together(spark, monkeypatch):
+    rows = [(i, "F" if i % 2 else "M", "single", None if i % 7 == 0 else 20.0 + i, 0, "IT", "postgrad", 100.0 * i, 50.0 * i,
+             10.0 * i, "A" if i < 60 else "B", None, 1.0) for i in range(100)]
+    plain, grown = models.grow, []
+
+    def record(rows, forests, classes):
+        grown.append([(f.tried, f.repeat, f.fold, f.trees) for f in forests])
+        return plain(rows, forests, classes)
+
+    monkeypatch.setattr(models, "grow", record)
+    found = models.cross_validate_bagging(_customers(spark, rows), folds=2, repeats=2).collect()
+    assert grown == [[(9, r, f, 100) for r in (0, 1) for f in (0, 1)]]
+    assert sorted((r.repeat, r.id) for r in found) == [(k, i) for k in (1, 2) for i in range(100) if i % 5]
+    assert sum(r.decision == r.predicted for r in found) > 0.9 * len(found)
