@@ -296,10 +296,11 @@ def excess_wait(headways: DataFrame, schedules: DataFrame) -> DataFrame:
     gaps = polls.select("service_no", F.to_date("polled_at").alias("poll_date"), "band",
                         ((bounds[0] + bounds[1]) / 2).alias("scheduled"),
                         F.explode(F.array("gap_12_s", "gap_23_s")).alias("gap_s")).where(
-        (F.col("gap_s") > 0) & F.col("scheduled").isNotNull()).withColumn("gap", F.col("gap_s") / 60)
+        (F.col("gap_s") > 0) & F.col("scheduled").isNotNull())
     waits = gaps.groupBy("service_no", "poll_date", "band").agg(
         F.count(F.lit(1)).alias("headways"),
-        (F.sum(F.col("gap") * F.col("gap")) / (2 * F.sum("gap"))).alias("wait_min"),
+        # Whole seconds add up to the same sum in any order.
+        (F.sum(F.col("gap_s") * F.col("gap_s")) / (120 * F.sum("gap_s"))).alias("wait_min"),
         (F.avg("scheduled") / 2).alias("scheduled_wait_min"))
     return waits.withColumn("excess_min", F.col("wait_min") - F.col("scheduled_wait_min"))
 

@@ -23,10 +23,10 @@ WITH p AS (
          AND t.since <= b.polled_at
   QUALIFY row_number() OVER (PARTITION BY poll_id ORDER BY since DESC, direction DESC, range DESC NULLS LAST) = 1
 ), gaps AS (
-  SELECT service_no, poll_date, band, unnest([gap, gap_2]) / 60.0 AS h,
+  SELECT service_no, poll_date, band, unnest([gap, gap_2]) AS h,
          (CAST(split_part(range, '-', 1) AS DOUBLE) + CAST(split_part(range, '-', 2) AS DOUBLE)) / 2 AS scheduled
   FROM matched WHERE regexp_full_match(range, '[0-9]+-[0-9]+')
 )
-SELECT service_no, poll_date, band, count(*) AS headways, sum(h * h) / (2 * sum(h)) AS wait_min,
-       avg(scheduled) / 2 AS scheduled_wait_min, sum(h * h) / (2 * sum(h)) - avg(scheduled) / 2 AS excess_min
+SELECT service_no, poll_date, band, count(*) AS headways, sum(h * h) / (120 * sum(h)) AS wait_min,
+       avg(scheduled) / 2 AS scheduled_wait_min, sum(h * h) / (120 * sum(h)) - avg(scheduled) / 2 AS excess_min
 FROM gaps WHERE h > 0 GROUP BY ALL
