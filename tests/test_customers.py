@@ -4,6 +4,7 @@ import pytest
 
 from citypulse.plans import customers as cu
 from citypulse.plans import models
+from citypulse.plans.forests import coded_rows, load_forest, predict, save_forest
 
 SCHEMA = ("id long, sex string, mstatus string, age double, children int, occupation string, "
           "education string, income double, avbal double, avtrans double, decision string, "
@@ -114,3 +115,20 @@ def test_cross_validation_grows_the_forests_of_all_folds_together(spark, monkeyp
     assert grown == [[(9, r, f, 100) for r in (0, 1) for f in (0, 1)]]
     assert sorted((r.repeat, r.id) for r in found) == [(k, i) for k in (1, 2) for i in range(100) if i % 5]
     assert sum(r.decision == r.predicted for r in found) > 0.9 * len(found)
+
+
+def test_a_saved_forest_votes_as_it_did(spark, tmp_path):
+    rows = [(i, "F" if i % 2 else "M", "single", None if i % 7 == 0 else 20.0 + i, 0, "IT", "postgrad", 100.0 * i, 50.0 * i,
+             10.0 * i, "A" if i < 60 else "B", None, 1.0) for i in range(100)]
+    customers = _customers(spark, rows)
+    forest, coding, found = models.random_forest(customers, trees=30)
+    found = {r["id"]: (r["predicted"], r["prob_predicted"]) for r in found.collect()}
+    assert sorted(found) == list(range(0, 100, 5)) and all(1 / 3 <= share <= 1 for _, share in found.values())
+    assert sum(predicted == ("A" if i < 60 else "B") for i, (predicted, _) in found.items()) >= 18
+
+    read, coding = load_forest(spark, save_forest(spark, forest, coding, str(tmp_path / "forest")))
+    _, test = models.split(customers)
+    classes = sorted(models.CLASSES)
+    coded = coded_rows(test, coding, models.CATEGORICAL, models.NUMERIC, "decision", classes, 1, 1)
+    again = predict(coded, [read], len(classes), held_out=False).collect()
+    assert {r["id"]: (classes[r["predicted"]], r["share"]) for r in again} == found
