@@ -132,3 +132,20 @@ def test_a_saved_forest_votes_as_it_did(spark, tmp_path):
     coded = coded_rows(test, coding, models.CATEGORICAL, models.NUMERIC, "decision", classes, 1, 1)
     again = predict(coded, [read], len(classes), held_out=False).collect()
     assert {r["id"]: (classes[r["predicted"]], r["share"]) for r in again} == found
+
+
+def test_accuracy_report_makes_each_prediction_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def predict_rows(frames):
+        for frame in frames:
+            made.add(len(frame))
+            yield frame
+
+    rows = [(1, "A", "A"), (2, "A", "B"), (3, "B", "B"), (4, "None", "None"), (5, "B", None)]
+    found = spark.createDataFrame(rows, "id long, decision string, predicted string").mapInPandas(
+        predict_rows, "id long, decision string, predicted string")
+    report = models.model_accuracy_report({"some": found}).collect()
+    assert made.value == len(rows)
+    assert {(r["decision"], r["predicted"]): r["customers"] for r in report} == {(d, p): 1 for _, d, p in rows if p}
+    assert {r["model_accuracy_pct"] for r in report} == {75.0}
