@@ -256,14 +256,14 @@ def schedule_validity(schedules: DataFrame) -> DataFrame:
 def bunching_alerts(gaps: DataFrame, validity: DataFrame, factor: int = 10) -> DataFrame:
     """Alert rows for polls whose buses run closer than ``factor`` x the minimum frequency.
 
-    ``validity`` comes from ``schedule_validity``; it is joined on service with
-    the poll time inside the interval, so each poll meets at most one line.
+    ``validity`` comes from ``schedule_validity``. Polls and lines are merged in time order, so each
+    poll meets at most one line, however long the history of its service is.
     """
-    banded = gaps.withColumn("band", live_band("polled_at")).where(F.col("band").isNotNull())
-    cond = ((banded["service_no"] == validity["service_no"])
-            & (validity["valid_from"] <= banded["polled_at"])
-            & (validity["valid_to"].isNull() | (banded["polled_at"] < validity["valid_to"])))
-    joined = banded.join(validity, cond, "inner").drop(validity["service_no"])
+    banded = gaps.withColumn("band", live_band("polled_at")).where(
+        F.col("band").isNotNull() & F.col("service_no").isNotNull())
+    lines = validity.where(F.col("valid_from").isNotNull()).select(
+        "service_no", F.col("valid_from").alias("polled_at"), F.struct(*[f"{b}_min" for b in SCHEDULE_BANDS]).alias("line"))
+    joined = attach_latest(banded, lines, "service_no", "polled_at", "line").select("*", "line.*")
     freq = None
     for b in SCHEDULE_BANDS:
         cond = F.col("band") == b

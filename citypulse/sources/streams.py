@@ -48,7 +48,9 @@ def keyed_batch_writer(sink: str, keys: Sequence[str], prune_col: str,
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        rows = transform(batch).dropDuplicates(list(keys)).withColumn("batch_id", F.lit(batch_id))
+        # Kept, since they are read for their partition values and again to be written.
+        kept = transform(batch).dropDuplicates(list(keys)).withColumn("batch_id", F.lit(batch_id)).persist()
+        rows = kept
         spark = batch.sparkSession
         # Distinct partition values of one micro-batch (dates), a short list.
         values = [r[0] for r in rows.select(prune_col).distinct().collect()]
@@ -56,7 +58,9 @@ def keyed_batch_writer(sink: str, keys: Sequence[str], prune_col: str,
             seen = spark.read.schema(rows.schema).parquet(sink).where(
                 F.col(prune_col).isin(values) & (F.col("batch_id") != batch_id)).select(*keys)
             rows = rows.join(seen, list(keys), "left_anti")
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # Brought together by partition value, so that not every task writes a file for every value.
+        (rows.hint("rebalance", F.col(prune_col)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(prune_col, "batch_id").parquet(sink))
+        kept.unpersist()
         batch.unpersist()
     return write

@@ -54,6 +54,23 @@ def test_replayed_batch_writes_nothing_twice(spark, small_dir):
     assert spark.read.parquet(sink).count() == transit.clean_arrival_polls(polls).count()
 
 
+def test_a_batch_is_worked_out_once_and_written_in_few_files(spark):
+    from citypulse.sources.streams import keyed_batch_writer
+    worked = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for pdf in batches:
+            worked.add(len(pdf))
+            yield pdf
+
+    sink = os.path.join(tempfile.mkdtemp(prefix="citypulse-once-"), "sink")
+    batch = spark.range(0, 400, 1, 4).withColumn("day", F.col("id") % 5)
+    keyed_batch_writer(sink, ["id"], "day", lambda b: b.mapInPandas(count, b.schema))(batch, 0)
+    written = spark.read.parquet(sink)
+    assert written.count() == 400 and len(written.inputFiles()) == 5
+    assert worked.value == 400
+
+
 def test_archive_keeps_every_landed_row(spark, small_dir):
     root, polls, staging = _landing(spark, small_dir, 2)
     schema = polls.schema

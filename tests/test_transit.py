@@ -69,6 +69,21 @@ def test_alert_rules(spark):
     assert alerts == {1: 1, 2: 3}
 
 
+def test_a_poll_meets_one_line_of_a_long_timetable_history(spark):
+    """The newest line of the service counts, and lines are not compared one by one with each poll."""
+    lines = [(dt.datetime(2026, 3, 1) + dt.timedelta(hours=h), "36", 1, *["01-02" if h == 34 else "99-99"] * 4)
+             for h in range(100)]
+    sched = spark.createDataFrame([*lines, (None, "36", 1, *["50-60"] * 4), (dt.datetime(2026, 3, 1), None, 1, *["50-60"] * 4)],
+                                  "polled_at timestamp_ntz, service_no string, direction int, am_peak string, "
+                                  "am_offpeak string, pm_peak string, pm_offpeak string")
+    rows = [_row(1, "10:00:00.000000", 9 * 60, 5 * 60), _row(2, "10:59:59.000000", 11 * 60, 11 * 60),
+            _row(3, "11:00:00.000000", 11 * 60, 11 * 60)]
+    gaps = transit.gaps_in_minutes(transit.clean_arrival_polls(_polls(spark, rows)))
+    alerts = transit.bunching_alerts(gaps, transit.schedule_validity(sched))
+    assert {r.poll_id: r.limit_min for r in alerts.collect()} == {1: 10, 3: 990}
+    assert "valid_to" not in alerts._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_current_schedule_minimums(spark):
     sched = spark.createDataFrame(
         [(dt.datetime(2026, 3, 1), "7", 1, "08-12", "-", "8-12", "x"),
