@@ -23,6 +23,8 @@ GROUP_BLOCKS = 5
 MOST_PIVOTS = 4096
 VISITOR_BLOCKS = 8
 CHUNK_ROWS = 256
+#: Distances worked out at once, so that they stay in a core's cache.
+CHUNK_CELLS = 1 << 16
 
 
 def to_pivots(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
@@ -34,6 +36,12 @@ def to_pivots(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.sqrt(total, out=total)
 
 
+def _slices(size: int, width: int):
+    """Parts of ``size`` points whose distances to ``width`` others stay in cache."""
+    step = max(1, min(CHUNK_ROWS, CHUNK_CELLS // width))
+    return (slice(lo, lo + step) for lo in range(0, size, step))
+
+
 def _best_in_tile(k: int, exclude_self: bool):
     """Tile reducer: for each query row, its k nearest candidates within ``reach``.
 
@@ -121,12 +129,18 @@ def k_nearest(queries: DataFrame, candidates: DataFrame, k: int, *, group_col: s
 
     def assign(frames):
         for frame in frames:
-            for lo in range(0, len(frame), CHUNK_ROWS):
-                part = frame.iloc[lo:lo + CHUNK_ROWS]
-                away = to_pivots(np.stack(part["cx"]).astype(float), pivots)
-                yield part.assign(part=away.argmin(axis=1), away=away.min(axis=1))
-
-    held = written(held.mapInPandas(assign, "g string, cid long, cx array<double>, part int, away double"), "candidates")
+            if len(frame):
+                points, found = np.stack(frame["cx"]).astype(float), []
+                for some in _slices(len(frame), len(pivots)):
+                    away = to_pivots(points[some], pivots)
+                    found.append((away.argmin(axis=1), away.min(axis=1)))
+                part, away = map(np.concatenate, zip(*found))
+                yield frame.assign(part=part, away=away)
+
+    # Written tables have few files, but each row is compared with all pivots: fixed numbers of partitions share that out.
+    spread = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+    held = written(held.repartition(spread).mapInPandas(
+        assign, "g string, cid long, cx array<double>, part int, away double"), "candidates")
     sizes = held.groupBy("g", "part").agg(F.count("*").alias("n"), F.min("away").alias("nearest"),
                                           F.max("away").alias("farthest")).orderBy("g", "part").toPandas()
     sizes["blocks"] = -(-sizes["n"] // block_rows)
@@ -139,25 +153,26 @@ def k_nearest(queries: DataFrame, candidates: DataFrame, k: int, *, group_col: s
                 for g, own in frame.groupby("g"):
                     if g not in groups:
                         continue
-                    parts = groups[g]
-                    for lo in range(0, len(own), CHUNK_ROWS):
-                        some = own.iloc[lo:lo + CHUNK_ROWS]
-                        away = to_pivots(np.stack(some["qx"]).astype(float), pivots[parts["part"]])
+                    parts, points, reach, found = groups[g], np.stack(own["qx"]).astype(float), own["reach"].to_numpy(float), []
+                    centres = pivots[parts["part"]]
+                    for some in _slices(len(own), len(parts)):
+                        away = to_pivots(points[some], centres)
                         nearest = away.argmin(axis=1)
                         chosen = np.arange(len(parts)) == nearest[:, None]
                         if not home:
-                            chosen = ~chosen & within_reach(away, some["reach"].to_numpy(float), parts["nearest"].to_numpy(),
-                                                            parts["farthest"].to_numpy())
-                            chosen &= across(away, some["reach"].to_numpy(float), to_pivots(pivots[parts["part"]][nearest], pivots[parts["part"]]))
+                            chosen = ~chosen & within_reach(away, reach[some], parts["nearest"].to_numpy(), parts["farthest"].to_numpy())
+                            chosen &= across(away, reach[some], to_pivots(centres[nearest], centres))
                         row, part = np.nonzero(chosen)
-                        yield some.iloc[row][["g", "qid", "qx", "reach"]].assign(part=parts["part"].to_numpy()[part])
+                        found.append((row + some.start, part))
+                    row, part = map(np.concatenate, zip(*found))
+                    yield own.iloc[row][["g", "qid", "qx", "reach"]].assign(part=parts["part"].to_numpy()[part])
         return run
 
-    spread = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
     blocks = spark.createDataFrame(sizes[["g", "part", "blocks"]], "g string, part int, blocks int") if len(sizes) else None
 
     def search(rows: DataFrame, home: bool) -> DataFrame:
-        visitors = written(rows.mapInPandas(visits(home), "g string, qid long, qx array<double>, reach double, part int"),
+        visitors = written(rows.repartition(spread).mapInPandas(
+            visits(home), "g string, qid long, qx array<double>, reach double, part int"),
                            "visits_home" if home else "visits")
         turns = F.ceil(F.count("*") / F.lit(VISITOR_BLOCKS * block_rows)).cast("int").alias("turns")
         tiles = F.broadcast(visitors.groupBy("g", "part").agg(turns).join(blocks, ["g", "part"]))

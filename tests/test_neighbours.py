@@ -73,3 +73,14 @@ def test_borders_between_groups_keep_every_neighbour():
     visited = across(away, third, to_pivots(pivots[away.argmin(axis=1)], pivots))
     assert all(visited[q, part[distance[q] <= third[q]]].all() for q in range(200))
     assert visited.mean() < 0.2
+
+
+def test_every_core_compares_points_with_pivots(spark, monkeypatch, tmp_path):
+    """Written tables have few files; the long comparisons must not be left to as few tasks."""
+    from citypulse.operators import neighbours
+    monkeypatch.setattr(neighbours, "work_dir", lambda _, name: str(tmp_path / name))
+    rng = np.random.default_rng(4)
+    rows = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(rng.uniform(0, 100, (2000, 2)))], "cid long, cx array<double>")
+    assert k_nearest(rows.toDF("qid", "qx"), rows, 2, exclude_self=True, block_rows=100).count() == 4000
+    for name in ("candidates", "visits_home", "visits"):
+        assert len(list((tmp_path / "neighbours" / name).glob("part-*"))) >= 4 * spark.sparkContext.defaultParallelism
