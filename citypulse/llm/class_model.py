@@ -191,8 +191,13 @@ def _count_pairs(tokens: np.ndarray, kinds: int) -> pd.DataFrame:
     return pd.DataFrame({"pair": np.flatnonzero(n).astype(np.int32), "n": n[n > 0]})
 
 
+def _collected(rows: DataFrame) -> pd.DataFrame:
+    """``rows`` by way of Arrow: as Python objects, each row would take many times the memory."""
+    return rows.toArrow().to_pandas()
+
+
 def _pair_table(pairs: DataFrame, kinds: int) -> np.ndarray:
-    found, table = pairs.groupBy("pair").agg(F.sum("n").alias("n")).toPandas(), np.zeros(kinds * kinds)
+    found, table = _collected(pairs.groupBy("pair").agg(F.sum("n").alias("n"))), np.zeros(kinds * kinds)
     table[found["pair"]] = found["n"]
     return table.reshape(kinds, kinds)
 
@@ -225,7 +230,7 @@ def learn_classes(spark: SparkSession, documents: DataFrame, classes: int = 64,
     levels = counts.groupBy(level.alias("level")).agg(F.count("*").alias("words")).orderBy(F.desc("level")).toPandas()
     lowest = levels["level"][levels["words"].cumsum() <= counted_words].min() if len(levels) else 0
     carried = level >= F.lit(float(lowest))
-    top = counts.filter(carried).toPandas().sort_values(["n", "word"], ascending=[False, True])
+    top = _collected(counts.filter(carried)).sort_values(["n", "word"], ascending=[False, True])
     sums = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
 
     own = min(clustered_words, len(top))
@@ -288,7 +293,7 @@ def learn_classes(spark: SparkSession, documents: DataFrame, classes: int = 64,
         choose, "word long, n long, kind int").write.parquet(path)
     words = spark.read.parquet(path)
     model.kinds = member[unit]
-    moved = words.filter(carried).toPandas()
+    moved = _collected(words.filter(carried).select("word", "kind"))
     model.kinds[np.searchsorted(model.words, moved["word"].to_numpy().view(np.uint64))] = moved["kind"]
 
     # Every word counts once more than it was seen, and so does one unseen word of each class.

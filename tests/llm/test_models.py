@@ -1,8 +1,10 @@
 import math
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 
+from citypulse.llm import class_model
 from citypulse.llm.class_model import exchange_clusters, learn_classes, score_texts
 from citypulse.llm.language import identify_languages, learn_languages
 from citypulse.llm.nearest import nearest_vectors
@@ -139,3 +141,13 @@ def test_nearest_vectors_of_small_tables(spark):
     found = nearest_vectors(spark, table, table).collect()
     assert len(found) == 6
     assert nearest_vectors(spark, table.limit(0), table.limit(0)).count() == 0
+
+
+def test_pairs_of_classes_are_collected_without_an_object_for_each_row(spark):
+    pairs = spark.range(300_000).selectExpr("cast(id as int) AS pair", "id % 7 AS n")
+    tracemalloc.start()
+    table = class_model._pair_table(pairs, 600)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert table.ravel()[:8].tolist() == [0, 1, 2, 3, 4, 5, 6, 0] and table.sum() == sum(i % 7 for i in range(300_000))
+    assert peak < 30e6
