@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -33,22 +32,38 @@ def _pieces(text: str) -> list[str]:
     return [p for word in SPACES.split(text) for p in ([word] if WIDE.search(word) else PIECES.findall(word.lower()))]
 
 
+class _Merged(dict):
+    """Ids of pieces, as bytes. Latin-1 pieces are encoded when they are first asked for."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.merge, split = tokenizer.model.tokenize, tokenizer.pre_tokenizer.pre_tokenize_str
+        #: How the tokenizer's merges write each character.
+        self.written = {c: "".join(part for part, _ in split(chr(c))) for c in range(256)}
+
+    def __missing__(self, piece: str) -> bytes:
+        self[piece] = ids = array("i", [t.id for t in self.merge(piece.translate(self.written))]).tobytes()
+        return ids
+
+
 class WordTokenizer:
     """Encodes texts with a lower-casing ``tokenizers`` file that never joins words across white space.
 
     Latin-1 words are cut into the tokenizer's own pieces: runs of letters, digits and
-    punctuation, in lower case. Other words are pieces as they stand. The ids of up to
-    ``limit`` pieces are remembered, so only new ones reach the library, many at a time.
+    punctuation, in lower case, so the library only has to apply its merges to them. Other
+    words are pieces as they stand, and take all of its steps, many at a time. The ids of
+    up to ``limit`` pieces are remembered, so only new ones reach the library.
     Broadcast as its settings: every Python worker builds its own and keeps it from task
     to task.
     """
 
     def __init__(self, definition: str, limit: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
-        self.settings, self.limit, self.known = (definition, limit), limit, {}
+        self.settings, self.limit = (definition, limit), limit
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.between, = self.tokenizer.encode(BETWEEN, add_special_tokens=False).ids
+        self.known = _Merged(self.tokenizer)
 
     def __reduce__(self):
         return WordTokenizer, self.settings
@@ -69,9 +84,11 @@ class WordTokenizer:
     def __call__(self, texts: list[bytes]) -> list[np.ndarray]:
         """The ids of each UTF-8 text, without special tokens."""
         if len(self.known) > self.limit:
-            self.known = {}
-        cut = [_pieces(t.decode()) for t in texts]
-        self._learn(list(set(chain.from_iterable(cut)).difference(self.known)))
+            self.known.clear()
+        plain = [t.decode() for t in texts]
+        cut = [_pieces(t) for t in plain]
+        wide = {p for t, pieces in zip(plain, cut) if WIDE.search(t) for p in pieces if WIDE.search(p)}
+        self._learn(list(wide.difference(self.known)))
         return [np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), np.int32) for pieces in cut]
 
 

@@ -6,7 +6,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from citypulse.llm.archive import read_archive, write_archive
+from citypulse.llm.archive import WordTokenizer, read_archive, write_archive
 from citypulse.llm.byte_bpe import SPLIT_PATTERN, TextEncoder, decoder, encode_documents
 from citypulse.llm.id_coder import decode_blocks, encode_blocks
 
@@ -55,6 +55,18 @@ def test_archive_returns_ids_in_document_order(spark, make_documents, odd_texts,
         start += len(ids)
 
 
+def test_only_words_beyond_latin_1_take_all_steps_of_the_tokenizer():
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    public, own, steps = Tokenizer.from_file(file), WordTokenizer(open(file, encoding="utf-8").read()), []
+    learn = own._learn
+    own._learn = lambda pieces: (steps.extend(pieces), learn(pieces))
+    # Made-up text with every Latin-1 character, in capitals and beside an apostrophe.
+    texts = ["It'S Éa\x01b \x1c\xad 12¼ dŵr", "".join(map(chr, range(256))), *(f"{chr(c)}'{chr(c)}µ" for c in range(256))]
+    for text, ids in zip(texts, own([t.encode() for t in texts]), strict=True):
+        assert ids.tolist() == public.encode(text, add_special_tokens=False).ids
+    assert steps == ["dŵr"]
+
+
 def test_empty_archive(spark, make_documents, tmp_path):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     write_archive(spark, make_documents([]), file, str(tmp_path / "archive"))
