stream_bunching_alerts: read and parse each batch of polls once

Symptom: A batch of 1,009,926 polls was read and parsed more than once, and all of its columns were cached although alerts need nine.
Evidence: The join with the timetable reads the batch twice at the same time. The cache was still empty then, so several executors filled it with the same rows: 2,295,309 rows read in all, 902,030 of them the alerts read back.
Fix: The stream writer now keeps the typed polls with the columns that alerts need, and fills that cache while it collects the dates of the batch, before the join starts. The second cache, of finished rows, is gone. stream_headways uses the same writer and caches once instead of twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 763 -> 498 s, shuffle 2.11 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 6.93 -> 2.93 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 319 -> 370 MB; at 6 GB of input CPU 2881 -> 1724 s, shuffle 12.56 -> 9.68 GB, spill 0.00 -> 0.00 GB, read 39.68 -> 17.60 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 357 -> 440 MB; with hot keys, at 1 GB of input CPU 778 -> 531 s, shuffle 2.12 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 6.97 -> 2.93 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 319 -> 370 MB.

@@ -36,10 +36,12 @@ def run_available(query) -> None:
 
 
 def keyed_batch_writer(sink: str, keys: Sequence[str], prune_col: str,
-                       transform: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+                       transform: Callable[[DataFrame], DataFrame],
+                       finish: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that writes each key at most once across batches and replays.
 
-    Rows of a batch are deduplicated on ``keys``, rows whose key is already
+    ``transform`` gives the rows of a batch their ``prune_col``. They are kept until the batch is
+    written, so that ``finish`` may read them several times, as a join does. The rows it returns are deduplicated on ``keys``, rows whose key is already
     in the sink from an earlier batch are dropped (only sink partitions with
     the batch's ``prune_col`` values are read), and the rest overwrite the
     sink partitions ``(prune_col, batch_id)`` of this batch, so a replayed
@@ -47,13 +49,11 @@ def keyed_batch_writer(sink: str, keys: Sequence[str], prune_col: str,
     sink is read by its declared schema, not by what the first files hold.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        # Kept, since they are read for their partition values and again to be written.
-        kept = transform(batch).dropDuplicates(list(keys)).withColumn("batch_id", F.lit(batch_id)).persist()
-        rows = kept
+        kept = transform(batch).persist()
         spark = batch.sparkSession
-        # Distinct partition values of one micro-batch (dates), a short list.
-        values = [r[0] for r in rows.select(prune_col).distinct().collect()]
+        # Distinct partition values of one micro-batch (dates), a short list. Only this reads the batch itself.
+        values = [r[0] for r in kept.select(prune_col).distinct().collect()]
+        rows = finish(kept).dropDuplicates(list(keys)).withColumn("batch_id", F.lit(batch_id))
         if values and path_exists(spark, sink):
             seen = spark.read.schema(rows.schema).parquet(sink).where(
                 F.col(prune_col).isin(values) & (F.col("batch_id") != batch_id)).select(*keys)
@@ -62,5 +62,4 @@ def keyed_batch_writer(sink: str, keys: Sequence[str], prune_col: str,
         (rows.hint("rebalance", F.col(prune_col)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(prune_col, "batch_id").parquet(sink))
         kept.unpersist()
-        batch.unpersist()
     return write

@@ -60,11 +60,14 @@ def stream_bunching_alerts(spark: SparkSession, stream: DataFrame, schedule_path
     The schedule table is read again in every micro-batch, so new schedule
     lines are used without a restart.
     """
-    def alerts(batch: DataFrame) -> DataFrame:
-        validity = transit.schedule_validity(spark.read.parquet(schedule_path))
+    def gaps(batch: DataFrame) -> DataFrame:
         clean = transit.clean_polls_rows(transit.validate_polls(batch))
-        return _with_dates(transit.bunching_alerts(transit.gaps_in_minutes(clean),
-                                                   validity, factor))
-    writer = keyed_batch_writer(sink, ["poll_id"], "poll_date", alerts)
+        return _with_dates(transit.gaps_in_minutes(clean).select(
+            "poll_id", "service_no", "polled_at", "gap_12_min", "gap_23_min", "lat_1", "lon_1", "lat_3", "lon_3"))
+
+    def alerts(polls: DataFrame) -> DataFrame:
+        validity = transit.schedule_validity(spark.read.parquet(schedule_path))
+        return _with_dates(transit.bunching_alerts(polls.drop("poll_date"), validity, factor))
+    writer = keyed_batch_writer(sink, ["poll_id"], "poll_date", gaps, alerts)
     return (stream.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())

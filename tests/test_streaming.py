@@ -1,9 +1,12 @@
+import datetime as dt
 import os
 import tempfile
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from citypulse.plans import logs, transit
+from citypulse.queries.streams import stream_bunching_alerts
 from citypulse.sources.streams import run_available, stream_files
 from citypulse.sources.tables import read_table
 from citypulse.streaming import logs as log_streams
@@ -71,6 +74,43 @@ def test_a_batch_is_worked_out_once_and_written_in_few_files(spark):
     assert worked.value == 400
 
 
+def test_polls_are_kept_before_they_meet_the_timetable(spark, small_dir, monkeypatch):
+    """The join reads the polls twice at once: if they were not kept by then, each reader would work them out."""
+    def kept():
+        return {r.id() for r in spark.sparkContext._jsc.sc().getRDDStorageInfo() if r.numCachedPartitions() == r.numPartitions()}
+
+    join, before, during = transit.bunching_alerts, kept(), []
+
+    def watched(polls, *args):
+        during.append(len(kept() - before))
+        assert "eta_1" not in polls.columns and "lat_2" not in polls.columns
+        return join(polls, *args)
+
+    monkeypatch.setattr(transit, "bunching_alerts", watched)
+    assert stream_bunching_alerts(spark, small_dir).count() > 0
+    assert during == [1] and not kept() - before
+
+
+def test_live_alerts_of_odd_polls(spark, tmp_path):
+    """Made-up polls: no service, a cut-off time, an unknown service, a repeated row, and one sent again later."""
+    def poll(number, service="36", at="2026-03-02 10:00:00.000000"):
+        return (number, at, service, *[f"2026-03-02T10:{m}:00+08:00" for m in ("00", "05", "09")], *[1.0, 2.0, 3.0, 4.0, 5.0, 6.0])
+
+    schema = ("poll_id long, polled_at string, service_no string, eta_1 string, eta_2 string, eta_3 string, lat_1 double, "
+              "lon_1 double, lat_2 double, lon_2 double, lat_3 double, lon_3 double, stop_id string")
+    timetable, landing, sink = (str(tmp_path / name) for name in ("timetable", "landing", "sink"))
+    spark.createDataFrame([("36", dt.datetime(2026, 3, 1), 1, *["08-12"] * 4)],
+                          "service_no string, polled_at timestamp_ntz, direction int, am_peak string, am_offpeak string, "
+                          "pm_peak string, pm_offpeak string").write.parquet(timetable)
+    for polls in ([poll(1), poll(1), poll(2, None), poll(3, at="2026-03-02 10:00"), poll(4, "99"), poll(5, at=None)],
+                  [poll(2, None)], [poll(1), poll(6), poll(None), poll(None)]):
+        spark.createDataFrame([(*p, None) for p in polls], schema).coalesce(1).write.mode("append").parquet(landing)
+        run_available(transit_streams.stream_bunching_alerts(
+            spark, stream_files(spark, landing, spark.read.parquet(landing).schema), timetable, sink, str(tmp_path / "ck")))
+    alerts = spark.read.parquet(sink).select("poll_id", "limit_min", "gap_12_min", "alert_bus", "lat", "lon").collect()
+    assert Counter(map(tuple, alerts)) == Counter((i, 80, 5.0, 1, 1.0, 2.0) for i in (1, 6, None))
+
+
 def test_archive_keeps_every_landed_row(spark, small_dir):
     root, polls, staging = _landing(spark, small_dir, 2)
     schema = polls.schema
@@ -97,7 +137,6 @@ def test_hourly_stats_match_closed_batch_hours(spark, small_dir):
     got = {r.hour: (r.requests, r.slow) for r in spark.read.parquet(sink).collect()}
     parsed = logs.parse_access_log(lines)
     max_ts = parsed.agg(F.max("ts")).first()[0]
-    import datetime as dt
     batch = parsed.groupBy(F.date_trunc("HOUR", "ts").cast("timestamp_ntz").alias("hour")).agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("seconds") > 25).alias("s")).collect()
     want = {r.hour: (r.n, r.s) for r in batch
