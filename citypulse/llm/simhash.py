@@ -23,11 +23,9 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     if not words:
         return 0
-    joined, ends = b" ".join(words), np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1
     width = min(shingle_words, len(words))
-    starts = np.concatenate([[0], ends[:-1] + 1])[:len(words) - width + 1].tolist()
-    cut = map(joined.__getitem__, map(slice, starts, ends[width - 1:].tolist()))
-    hashes = np.fromiter(map(xxh64_intdigest, cut, repeat(SEED)), np.uint64, len(starts))
+    shingles = map(b" ".join, zip(*(words[i:] for i in range(width))))
+    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(SEED)), np.uint64, len(words) - width + 1)
     counts = np.zeros(64, np.int64)
     for at in range(0, len(hashes), 1 << 16):
         bits = np.unpackbits(hashes[at:at + (1 << 16)].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")

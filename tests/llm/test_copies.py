@@ -7,7 +7,7 @@ from xxhash import xxh64_intdigest
 from citypulse.llm.components import connected_components
 from citypulse.llm.decontaminate import align, find_contamination, plain_words
 from citypulse.llm.repeats import remove_repeats
-from citypulse.llm.simhash import near_fingerprints, simhash_groups
+from citypulse.llm.simhash import fingerprint, near_fingerprints, simhash_groups
 
 
 def strip_by_counting(texts, window):
@@ -33,13 +33,20 @@ def test_repeats_of_an_empty_table(spark, make_documents):
     assert remove_repeats(spark, make_documents([])).count() == 0
 
 
-def fingerprint_by_bits(text):
+def fingerprint_by_bits(text, width=4):
     words = (text or "").encode().lower().split()
-    shingles = [b" ".join(words[i:i + 4]) for i in range(max(1, len(words) - 3))] if words else []
+    shingles = [b" ".join(words[i:i + width]) for i in range(max(1, len(words) - width + 1))] if words else []
     hashes = [xxh64_intdigest(s, 42) for s in shingles]
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
+@pytest.mark.parametrize("width", [1, 3, 4, 9])
+def test_fingerprints_of_any_shingle_width(odd_texts, width):
+    """Also of texts with fewer words than a shingle, and of words parted by several kinds of white space."""
+    texts = [*odd_texts, "One", "one\x0bTWO", "one\u00a0two \f three\r\nÉFOUR"]
+    assert [fingerprint((t or "").encode(), width) for t in texts] == [fingerprint_by_bits(t, width) for t in texts]
+
+
 def groups_by_pairs(values, radius):
     """Components over all pairs: the smallest position that can be reached."""
     group = list(range(len(values)))
