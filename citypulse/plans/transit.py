load_poll_archive: count fields without taking the quotes out first

Symptom: Loading 1,009,926 archived lines spent most of its CPU time on taking double quotes out, three times for each line.
Evidence: The quarantine and the typed polls each removed the quotes just to count a line's fields, and the polls did so again for the values. translate() took 7 of the 10 CPU seconds of the quarantine's pass.
Fix: Fields are counted on the line as it is, since quotes do not change their number. Only lines that are kept lose their quotes, by regexp_replace, which gives the same text for less.
Effect: at 1 GB of input CPU 509 -> 346 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.18 -> 5.18 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2346 -> 1299 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 31.15 -> 31.15 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 499 -> 294 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.18 -> 5.18 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -317,19 +317,24 @@ ARCHIVE_FIELDS = [(name, "string") for name in (
 
 def archived_fields(lines: DataFrame) -> DataFrame:
     """Adds the ``fields`` of each line: comma-separated text, without double quotes."""
-    return lines.withColumn("fields", F.split(F.translate("line", '"', ""), ",", -1))
+    return lines.withColumn("fields", F.split(F.regexp_replace("line", '"', ""), ",", -1))
+
+
+def has_all_fields() -> Column:
+    """Whether a line has the right number of fields; double quotes make no difference to that."""
+    return F.size(F.split("line", ",", -1)) == len(ARCHIVE_FIELDS)
 
 
 def archived_polls(lines: DataFrame) -> DataFrame:
     """Typed polls of the lines with the right number of fields; an empty field is null."""
-    whole = archived_fields(lines).where(F.size("fields") == len(ARCHIVE_FIELDS))
+    whole = archived_fields(lines.where(has_all_fields()))
     return whole.select(*[F.nullif(F.col("fields")[i], F.lit("")).try_cast(kind).alias(name)
                           for i, (name, kind) in enumerate(ARCHIVE_FIELDS)])
 
 
 def misshapen_lines(lines: DataFrame) -> DataFrame:
     """Quarantine: lines with too few or too many fields."""
-    return archived_fields(lines).where(F.size("fields") != len(ARCHIVE_FIELDS))
+    return archived_fields(lines.where(~has_all_fields()))
 
 
 def timetable_periods(lines: DataFrame) -> DataFrame:

@@ -61,6 +61,20 @@ def test_archived_lines_need_all_their_fields(spark):
     assert sorted(r["line"] for r in misshapen_lines(lines).collect()) == sorted([good + ",", short])
 
 
+def test_archived_lines_of_odd_bytes(spark, tmp_path):
+    """Quotes go after bytes that are no UTF-8 were replaced, so what they part never becomes one letter."""
+    # Made-up, deliberately corrupted lines: a letter cut in two by a quote, a stray byte, no text (null here), too many fields.
+    rest = b"," * 22
+    (tmp_path / "polls.txt").write_bytes(b"\n".join([
+        b'\xc3"\xa9,7"' + rest, b'\xff"",""' + rest, b"", b'"x"' + rest + b',"y",', b'"' + b'","' * 23 + b'"']))
+    lines = spark.read.text(str(tmp_path)).select(F.nullif("value", F.lit("")).alias("line"))
+    polls = archived_polls(lines)
+    assert [tuple(r)[:3] for r in polls.collect()] == [("\ufffd\ufffd", "7", None), ("\ufffd", None, None), (None, None, None)]
+    assert sorted(len(r["fields"]) for r in misshapen_lines(lines).collect()) == [25]
+    plan = polls._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("replace(") + plan.count("translate(") == 1, "quotes are taken out once, not again to count the fields"
+
+
 def test_quoted_fields_come_back_unchanged(spark, tmp_path):
     values = ['a,"b"', " x\r\ny ", "007", "NULL", "é\\", None, "tail\n"]
     table = spark.createDataFrame([(str(i), v) for i, v in enumerate(values)], "k string, v string").coalesce(1)
